@@ -59,12 +59,40 @@ def topic_offset_progress(records: DataFrame) -> DataFrame:
                     (F.col("rows") - F.col("records")).alias("redelivered"), "last_ts"))
 
 
+def record_seq(topics: Sequence[str]) -> F.Column:
+    """A per-record id ordered by (topic, partition, offset), with no global numbering.
+
+    The topic's place in the list goes in the top bits, the partition below
+    it and the offset (under 2^40) at the bottom.
+    """
+    topic_pos = F.array_position(F.array(*[F.lit(t) for t in topics]), F.col("topic"))
+    return (topic_pos.cast("long") * F.lit(1 << 56) + F.col("partition").cast("long") * F.lit(1 << 40)
+            + F.col("offset"))
+
+
+def topic_stream_lines(records: DataFrame, topics: Sequence[str] = (LOG_TOPIC,)) -> DataFrame:
+    """Records of the listed topics as access lines ``seq, arrival_ts, value``.
+
+    Row-wise only, so it serves streams; redelivered records share ``seq``
+    and are counted once downstream.
+    """
+    return (records.where(F.col("topic").isin(list(topics)) & F.col("value").isNotNull())
+            .select(record_seq(topics).alias("seq"), F.col("timestamp").alias("arrival_ts"),
+                    decode_utf8("value").alias("value")))
+
+
 def topic_log_lines(records: DataFrame, topics: Sequence[str] = (LOG_TOPIC,)) -> DataFrame:
-    """Topic records as access lines: ``seq, arrival_ts, value``.
+    """Topic records as access lines ``seq, arrival_ts, value``, one per record."""
+    return topic_stream_lines(records, topics).dropDuplicates(["seq"])
+
+
+def broker_records(spark, servers: str, topics: Sequence[str] = (LOG_TOPIC,)) -> DataFrame:
+    """Live records from a Kafka-compatible broker, in the stored-record schema.
 
-    ``seq`` is a per-record id ordered by (partition, offset) that needs no
-    global numbering: the partition in the high bits, the offset below.
+    Needs Spark's Kafka connector on the class path; offsets are committed
+    with the query's checkpoint.  The rest of the pipeline is the same as
+    for landed records.
     """
-    lines = topic_lines(records, topics)
-    return lines.select((F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
-                        "arrival_ts", "value")
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("subscribe", ",".join(topics)).load()
+            .select("topic", "partition", "offset", "timestamp", "key", "value"))
