@@ -108,15 +108,18 @@ def _distance_struct(features, centers_col: str, dim: int):
 
 
 def kmeans_train(train: DataFrame, init_centers: list[list[float]], out_path: str,
-                 decay: float = DECAY, chunk_points: int = CHUNK_POINTS) -> DataFrame:
+                 decay: float = DECAY, chunk_points: int = CHUNK_POINTS,
+                 init_weights=None) -> DataFrame:
     """Model after every training batch: ``batch_time, cluster, center, weight``.
 
     ``train`` holds ``batch_time, features`` with the dimension of the
-    initial centres (weight 0).  Versions are written under ``out_path``.
+    initial centres, whose weights are 0 unless ``init_weights`` is given
+    (to continue from an earlier model).  Versions are written under
+    ``out_path``.
     """
     spark = train.sparkSession
     centers = np.array(init_centers, dtype=float)
-    weights = np.zeros(len(centers))
+    weights = np.zeros(len(centers)) if init_weights is None else np.array(init_weights, dtype=float)
     k, dim = centers.shape
     pts = train.where(F.size("features") == dim).select("batch_time", "features")
     # One row per batch: bounded by the number of batches, not by the points.
@@ -235,17 +238,18 @@ def sgd_batch(w: float, n: float, sx: float, sxx: float, sy: float, sxy: float,
 
 
 def regression_train(train: DataFrame, step: float = STEP, iterations: int = ITERATIONS,
-                     tol: float = TOLERANCE) -> DataFrame:
+                     tol: float = TOLERANCE, start_weight: float = 0.0) -> DataFrame:
     """Model after every non-empty training batch: ``batch_time, weight, intercept``.
 
     The descent is sequential over batches but reads only the five sums of
     each batch, so it runs as one task over a table with one row per batch.
+    ``start_weight`` continues from an earlier model.
     """
     moments = batch_moments(train)
 
     def descend(key, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("batch_time")
-        w, rows = 0.0, []
+        w, rows = start_weight, []
         for r in pdf.itertuples(index=False):
             w, b = sgd_batch(w, r.n, r.sx, r.sxx, r.sy, r.sxy, step, iterations, tol)
             rows.append((r.batch_time, w, b))
