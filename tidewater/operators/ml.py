@@ -247,7 +247,7 @@ def regression_train(train: DataFrame, step: float = STEP, iterations: int = ITE
     """
     moments = batch_moments(train)
 
-    def descend(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def descend(key, pdf):
         pdf = pdf.sort_values("batch_time")
         w, rows = start_weight, []
         for r in pdf.itertuples(index=False):

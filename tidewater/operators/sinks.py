@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import logs as L
 from tidewater.operators.logs import LOG_TABLE_COLUMNS
+from tidewater.config import ship_by_value
 from tidewater.operators.windows import distinct_by
 
+ship_by_value(__name__)
+
 # Archive folders are named by this prefix and the batch's epoch milliseconds.
 ARCHIVE_PREFIX = "Tweets_"
 
@@ -68,7 +71,7 @@ def write_quarantine(lines: DataFrame, out_dir: str) -> tuple[str, str]:
                                       *L.parse_access_log(F.col("value"))), "seq")
     staged_path = fresh_path(out_dir, "staged")
     parsed.write.mode("errorifexists").partitionBy("is_valid").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = spark.read.parquet(staged_path).withColumn("is_valid", F.col("is_valid").cast("boolean"))
     good_path, bad_path = f"{out_dir}/structured", f"{out_dir}/quarantine"
     for cond, cols, final in ((F.col("is_valid"), LOG_TABLE_COLUMNS, good_path),
                               (~F.col("is_valid"), ["seq", "arrival_ts", "segment", "value"], bad_path)):
@@ -110,25 +113,75 @@ def read_upserted(spark: SparkSession, target_path: str) -> DataFrame:
     return spark.read.parquet(f"{target_path}/part=*")
 
 
+def _filesystem(path: str):
+    from pyarrow import fs
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
+
+
+def _batch_file_writer(root: str, merged: bool):
+    """Function for ``applyInPandas``/``mapInPandas`` writing batch folders from a task."""
+    def write_one(ms: int, texts, part: str) -> None:
+        from pyarrow import fs as pafs
+        filesystem, base = _filesystem(root)
+        final = f"{base}/{ARCHIVE_PREFIX}{ms}"
+        body = "".join(t + "\n" for t in texts).encode("utf-8")
+        if merged:
+            if filesystem.get_file_info(final).type != pafs.FileType.NotFound:
+                return
+            tmp = f"{base}/_tmp-{ms}-{uuid.uuid4().hex[:12]}"
+            filesystem.create_dir(tmp)
+            with filesystem.open_output_stream(f"{tmp}/{part}") as out:
+                out.write(body)
+            try:
+                filesystem.move(tmp, final)
+            except OSError:
+                filesystem.delete_dir(tmp)
+        else:
+            filesystem.create_dir(final)
+            with filesystem.open_output_stream(f"{final}/{part}") as out:
+                out.write(body)
+    return write_one
+
+
 def archive_batches(posts: DataFrame, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Write the texts of every non-empty batch into ``root/Tweets_<batch_ms>``.
 
-    ``posts`` holds ``batch_time`` and ``text``.  With ``files_per_batch=1``
-    a batch is one text file (one partition per batch, batches written in
-    parallel); with None the partitions are written without merging.  A
-    batch folder that already exists holds the same batch from an earlier
-    run and is kept as it is.  Returns ``batch_ms, n`` per folder.
+    ``posts`` holds ``batch_time`` and ``text``.  Texts are written as they
+    are, one per line, so a text with newlines spans several lines.
+
+    With ``files_per_batch=1`` the rows are hash-partitioned by batch, and
+    the task that holds a batch writes one file into a fresh folder and
+    renames the folder into place; a folder that already exists holds the same batch from an earlier
+    run and is kept.  With None every input partition writes its share of
+    each batch as its own file (named by the partition, so a retried task
+    rewrites the same file).  Batches are written in parallel by the tasks;
+    Spark's file writer is not used because it cannot name the folders.
+    Returns ``batch_ms, n`` per folder.
     """
-    spark = posts.sparkSession
+    import pandas as pd
+
     keyed = posts.select(F.unix_millis("batch_time").alias("batch_ms"), "text")
-    staging = fresh_path(root, "staging")
-    writer = keyed.repartition("batch_ms") if files_per_batch == 1 else keyed
-    writer.write.mode("errorifexists").option("lineSep", "\n").partitionBy("batch_ms").text(staging)
-    fs, src_root = _fs(spark, staging)
-    for status in fs.listStatus(src_root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_ms="):
-            publish(spark, status.getPath().toString(),
-                    f"{root.rstrip('/')}/{ARCHIVE_PREFIX}{name.split('=', 1)[1]}")
-    fs.delete(src_root, True)
-    return keyed.groupBy("batch_ms").agg(F.count(F.lit(1)).alias("n"))
+    merged = files_per_batch == 1
+    write_one = _batch_file_writer(root, merged=merged)
+
+    def per_partition(batches):
+        from pyspark import TaskContext
+        part = "part-00000.txt" if merged else f"part-{TaskContext.get().partitionId():05d}.txt"
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        for ms, grp in pdf.groupby("batch_ms", sort=True):
+            write_one(int(ms), grp["text"].tolist(), part)
+        yield pdf.groupby("batch_ms", sort=True).size().rename("n").reset_index()
+
+    # Hash partitioning by batch keeps each batch whole inside one task.
+    source = keyed.repartition("batch_ms") if merged else keyed
+    out = (source.mapInPandas(per_partition, "batch_ms long, n long")
+           .groupBy("batch_ms").agg(F.sum("n").alias("n")))
+    # The write happens when the counts are computed; keep them as a table.
+    counts_path = fresh_path(root, "counts")
+    out.write.mode("errorifexists").parquet(counts_path)
+    return posts.sparkSession.read.parquet(counts_path)
