@@ -7,7 +7,7 @@ DataFrames alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The access-log grammar, as a Java regex.  Nine fields separated by single
@@ -58,20 +58,25 @@ def log_fields(value: Column) -> Column:
     return F.when(F.instr(value, _SEP) > 0, slow).otherwise(fast)
 
 
-def parse_access_log(value: Column) -> list[Column]:
-    """is_valid and the nine named fields; fields are NULL for invalid lines.
+def parse_access_log(df: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` columns plus ``is_valid`` and the nine named fields.
 
-    An absent IP (the line starts with the space) is NULL as well.
+    Fields are NULL for invalid lines, and an absent IP (the line starts
+    with the space) is NULL as well.  The match and the field array are
+    computed once per line in their own projection; Catalyst keeps that
+    projection apart because merging it would repeat the regex for every
+    field.
     """
-    valid = is_valid_line(value)
-    parts = log_fields(value)
-    cols = [valid.alias("is_valid")]
+    matched = df.select(*keep, is_valid_line(F.col(value)).alias("is_valid"),
+                        log_fields(F.col(value)).alias("_fields"))
+    valid = F.col("is_valid")
+    cols = []
     for i, name in enumerate(LOG_FIELDS):
-        field = F.get(parts, i)
+        field = F.get(F.col("_fields"), i)
         if name == "ip":
             field = F.nullif(field, F.lit(""))
         cols.append(F.when(valid, field).alias(name))
-    return cols
+    return matched.select(*keep, "is_valid", *cols)
 
 
 def event_time(time_text: Column) -> Column:

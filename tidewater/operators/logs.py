@@ -20,7 +20,7 @@ LOG_TABLE_COLUMNS = ["seq", "arrival_ts", "is_valid", *L.LOG_FIELDS]
 def parsed(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Lines with ``is_valid`` and the nine fields added (NULL when invalid)."""
     keep = keep if keep is not None else [c for c in lines.columns if c != "value"]
-    return lines.select(*keep, *L.parse_access_log(F.col("value")))
+    return L.parse_access_log(lines, keep)
 
 
 def access_log_table(lines: DataFrame) -> DataFrame:
@@ -106,8 +106,7 @@ def arrival_batches(lines: DataFrame) -> DataFrame:
 
 def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid structured rows, invalid raw rows), each one row per distinct seq."""
-    p = lines.select("seq", "arrival_ts", "segment", "value",
-                     *L.parse_access_log(F.col("value")))
+    p = L.parse_access_log(lines, ["seq", "arrival_ts", "segment", "value"])
     p = distinct_by(p, "seq")
     good = p.where("is_valid").select(*LOG_TABLE_COLUMNS)
     bad = p.where(~F.col("is_valid")).select("seq", "arrival_ts", "segment", "value")

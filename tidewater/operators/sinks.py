@@ -67,8 +67,7 @@ def write_quarantine(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     twice and every seq lands in exactly one output.
     """
     spark = lines.sparkSession
-    parsed = distinct_by(lines.select("seq", "arrival_ts", "segment", "value",
-                                      *L.parse_access_log(F.col("value"))), "seq")
+    parsed = distinct_by(L.parse_access_log(lines, ["seq", "arrival_ts", "segment", "value"]), "seq")
     staged_path = fresh_path(out_dir, "staged")
     parsed.write.mode("errorifexists").partitionBy("is_valid").parquet(staged_path)
     staged = spark.read.parquet(staged_path).withColumn("is_valid", F.col("is_valid").cast("boolean"))
