@@ -205,3 +205,36 @@ def test_labeled_points(spark, text, label, features):
 def test_vectors(spark, text, features):
     df = spark.createDataFrame([(text,)], "value string")
     assert df.select(parse_vector(F.col("value"))).first()[0] == features
+
+
+def test_sessions_across_day_blocks_match_a_plain_loop(spark):
+    """Made-up clicks over three days, with sessions that run through midnight."""
+    import random
+    rng = random.Random(7)
+    rows, seq = [], 0
+    for ip in ["a", "b", None, "error"]:
+        t = 86400 - 4000 + rng.randrange(100)
+        while t < 3 * 86400:
+            rows.append((seq, t, ip, f"/{rng.randrange(5)}"))
+            seq += 1
+            t += rng.choice([1, 30, 600, 1799, 1800, 1801, 5000])
+    clicks = spark.createDataFrame(
+        [(q, dt.datetime.fromtimestamp(1704067200 + t, UTC), ip, u) for q, t, ip, u in rows],
+        "seq long, batch_time timestamp, ip string, url string")
+    want = set()
+    by_ip = {}
+    for q, t, ip, u in sorted(rows, key=lambda r: (str(r[2]), r[1], r[0])):
+        by_ip.setdefault(ip, []).append((t, q, u))
+    for ip, clicks_of in by_ip.items():
+        sess = []
+        for t, q, u in clicks_of:
+            if not sess or t - sess[-1][-1][0] > 1800:
+                sess.append([])
+            sess[-1].append((t, q, u))
+        for s in sess:
+            want.add((ip, s[0][0], s[-1][0], len(s), tuple(u for _, _, u in s[:10])))
+    got = {(r["ip"], int(r["session_start"].timestamp()) - 1704067200, int(r["last_seen"].timestamp()) - 1704067200,
+            r["session_length"], tuple(r["clickstream"])) for r in S.sessions(clicks).collect()}
+    assert got == want
+    upd = {r["seq"]: (r["session_length"], len(r["clickstream"])) for r in S.session_updates(clicks).collect()}
+    assert len(upd) == len(rows)

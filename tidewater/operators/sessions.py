@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators import windows as W
+
 GAP_SECONDS = 1800
 MAX_CLICKS = 10
 
@@ -37,24 +39,29 @@ def session_seconds(clicks: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
 
     ``hits_before`` counts the session's clicks in earlier seconds and
     ``sec_rank`` is the second's 1-based position in its session.  A gap of
-    exactly ``gap`` seconds continues the session.
+    exactly ``gap`` seconds continues the session.  Every scan over a key's
+    seconds runs in day blocks (see ``keyed_previous`` and
+    ``keyed_running``), so an IP that is active every second of a long span
+    is still spread over many tasks.
     """
     sec = clicks.groupBy("ip", "batch_time").agg(F.count_distinct("seq").alias("hits"))
-    w_ip = Window.partitionBy("ip").orderBy("batch_time")
-    s = F.unix_seconds("batch_time")
-    starts = sec.select(
-        "ip", "batch_time", "hits",
-        F.when(F.lag(s).over(w_ip).isNull() | (s - F.lag(s).over(w_ip) > gap),
-               F.col("batch_time")).alias("start_here"))
-    with_start = starts.select(
-        "ip", "batch_time", "hits",
-        F.max("start_here").over(w_ip.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start"))
-    w_sess = Window.partitionBy("ip", "session_start").orderBy("batch_time")
-    return with_start.select(
-        "ip", "batch_time", "hits", "session_start",
-        F.coalesce(F.sum("hits").over(w_sess.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).cast("long").alias("hits_before"),
-        F.row_number().over(w_sess).alias("sec_rank"))
+    prev = W.keyed_previous(sec, ["ip"], "batch_time", ["batch_time"])
+    s, p = F.unix_seconds("batch_time"), F.unix_seconds("prev_batch_time")
+    flagged = prev.select(
+        "ip", "batch_time", "hits", F.lit(1).alias("one"),
+        F.when(F.col("prev_batch_time").isNull() | (s - p > gap), F.col("batch_time")).alias("start_here"))
+    scanned = W.keyed_running(flagged, ["ip"], "batch_time", [
+        ("start_here", "max", "session_start", True),
+        ("hits", "sum", "hits_upto", False),
+        ("one", "sum", "secs_upto", False)]).alias("c")
+    at_start = scanned.select("ip", F.col("batch_time").alias("session_start"),
+                              F.col("hits_upto").alias("start_hits"),
+                              F.col("secs_upto").alias("start_secs")).alias("a")
+    joined = scanned.join(at_start, _on("c", "a", "session_start"))
+    return joined.select(
+        F.col("c.ip").alias("ip"), "batch_time", "hits", F.col("c.session_start").alias("session_start"),
+        (F.col("hits_upto") - F.col("start_hits")).cast("long").alias("hits_before"),
+        (F.col("secs_upto") - F.col("start_secs") + 1).cast("int").alias("sec_rank"))
 
 
 def first_clicks_per_second(clicks: DataFrame, k: int = MAX_CLICKS) -> DataFrame:
@@ -141,11 +148,8 @@ def page_transitions(clicks: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
               .where(F.col("_r") > 1).select("from_url", "to_url"))
     per_sec = uniq.groupBy("ip", "batch_time").agg(
         F.min_by("url", "seq").alias("first_url"), F.max_by("url", "seq").alias("last_url"))
-    s = F.unix_seconds("batch_time")
-    w_ip = Window.partitionBy("ip").orderBy("batch_time")
-    across = (per_sec.select(F.lag("last_url").over(w_ip).alias("from_url"),
-                             F.col("first_url").alias("to_url"),
-                             (s - F.lag(s).over(w_ip)).alias("gap"))
-              .where(F.col("gap").isNotNull() & (F.col("gap") <= gap))
-              .select("from_url", "to_url"))
+    linked = W.keyed_previous(per_sec, ["ip"], "batch_time", ["batch_time", "last_url"])
+    across = (linked.where(F.col("prev_batch_time").isNotNull()
+                           & (F.unix_seconds("batch_time") - F.unix_seconds("prev_batch_time") <= gap))
+              .select(F.col("prev_last_url").alias("from_url"), F.col("first_url").alias("to_url")))
     return inside.unionByName(across).groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("n"))

@@ -168,3 +168,74 @@ def with_batch_time(df: DataFrame, ts_col: str = "arrival_ts") -> DataFrame:
 def seconds(col: str | Column) -> Column:
     """Epoch seconds of a timestamp column."""
     return F.unix_seconds(F.col(col) if isinstance(col, str) else col)
+
+
+# --- per-key scans in two levels -------------------------------------------------
+#
+# A window partitioned by a key alone puts all rows of a hot key in one task.
+# These scans split each key's rows into fixed time blocks: the window runs
+# inside (key, block), and what crosses a block boundary comes from a table
+# with one row per (key, block), scanned per key.  No partition holds more
+# than one block of one key.
+
+DAY_SECONDS = 86400
+
+
+def _null_safe_on(left: str, right: str, keys: Sequence[str], extra: Sequence[str] = ()) -> Column:
+    """Join condition between aliased sides: null-safe on ``keys``, equal on ``extra``."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    for k in extra:
+        cond = cond & (F.col(f"{left}.{k}") == F.col(f"{right}.{k}"))
+    return cond
+
+
+def keyed_previous(df: DataFrame, keys: Sequence[str], time_col: str, cols: Sequence[str],
+                   block: int = DAY_SECONDS, prefix: str = "prev_") -> DataFrame:
+    """Add, for every row, the ``cols`` of the previous row of the same key by ``time_col``.
+
+    ``time_col`` is a timestamp, unique per key.  Keys may be NULL (a key of
+    its own).
+    """
+    blk = F.floor(F.unix_seconds(time_col) / block)
+    base = df.withColumn("_blk", blk)
+    w = Window.partitionBy(*keys, "_blk").orderBy(time_col)
+    inner = base.select("*", F.row_number().over(w).alias("_rn"),
+                        *[F.lag(c).over(w).alias(f"_in_{c}") for c in cols]).alias("i")
+    last = base.groupBy(*keys, "_blk").agg(
+        F.max_by(F.struct(*[F.col(c).alias(c) for c in cols]), F.col(time_col)).alias("_last"))
+    w_blk = Window.partitionBy(*keys).orderBy("_blk")
+    carry = last.select(*keys, "_blk", F.lag("_last").over(w_blk).alias("_carry")).alias("c")
+    joined = inner.join(carry, _null_safe_on("i", "c", keys, ["_blk"]))
+    first = F.col("i._rn") == 1
+    return joined.select(
+        *[F.col(f"i.{c}").alias(c) for c in df.columns],
+        *[F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_in_{c}")).alias(prefix + c) for c in cols])
+
+
+def keyed_running(df: DataFrame, keys: Sequence[str], time_col: str,
+                  specs: Sequence[tuple[str, str, str, bool]], block: int = DAY_SECONDS) -> DataFrame:
+    """Add running aggregates per key in ``time_col`` order.
+
+    Each spec is ``(column, "sum" or "max", output name, include current
+    row)``; all of them share one pass of windows, block totals and a join.
+    """
+    aggs = {"sum": F.sum, "max": F.max}
+    base = df.withColumn("_blk", F.floor(F.unix_seconds(time_col) / block))
+    order = Window.partitionBy(*keys, "_blk").orderBy(time_col)
+    inner = base.select("*", *[
+        aggs[how](col).over(order.rowsBetween(Window.unboundedPreceding, 0 if cur else -1)).alias(f"_in_{i}")
+        for i, (col, how, _, cur) in enumerate(specs)]).alias("i")
+    per_blk = base.groupBy(*keys, "_blk").agg(*[
+        aggs[how](col).alias(f"_b_{i}") for i, (col, how, _, _) in enumerate(specs)])
+    w_blk = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offs = per_blk.select(*keys, "_blk", *[
+        aggs[how](f"_b_{i}").over(w_blk).alias(f"_off_{i}") for i, (_, how, _, _) in enumerate(specs)]).alias("o")
+    joined = inner.join(offs, _null_safe_on("i", "o", keys, ["_blk"]))
+    out = []
+    for i, (_, how, name, _) in enumerate(specs):
+        a, b = F.col(f"_in_{i}"), F.col(f"_off_{i}")
+        value = (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))) if how == "sum" else F.greatest(a, b)
+        out.append(value.alias(name))
+    return joined.select(*[F.col(f"i.{c}").alias(c) for c in df.columns], *out)

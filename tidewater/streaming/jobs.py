@@ -43,7 +43,7 @@ def _span(df: DataFrame, col: str = "batch_time") -> tuple[int, int] | None:
 
 
 def tick_sink(root: str, compute: Callable[[DataFrame, int, int], DataFrame],
-              size: int = W.WINDOW_SECONDS, rows_schema: str | None = None):
+              size: int = W.WINDOW_SECONDS):
     """``foreachBatch`` function for results defined per one-second tick.
 
     ``compute(rows, a, b)`` gets the landed rows with ``batch_time`` in
@@ -58,9 +58,9 @@ def tick_sink(root: str, compute: Callable[[DataFrame, int, int], DataFrame],
         span = _span(batch)
         if span is None:
             return
-        earlier = ledger.read("rows", rows_schema).where(F.col("batch") < batch_id)
-        before = _span(earlier)
+        before = marked_span(ledger, below=batch_id)
         ledger.land(batch, batch_id, "rows")
+        mark(ledger, batch_id, span)
         lo, hi = span
         last = hi if before is None else max(before[1], hi)
         a = lo if before is None else min(lo, before[1] + 1)
@@ -71,8 +71,27 @@ def tick_sink(root: str, compute: Callable[[DataFrame, int, int], DataFrame],
     return handle
 
 
-def second_sink(root: str, compute: Callable[[DataFrame, int, int], DataFrame],
-                rows_schema: str | None = None):
+MARKS = "lo bigint, hi bigint"
+
+
+def mark(ledger: Ledger, batch_id: int, span: tuple[int, int]) -> None:
+    """Record the first and last second of a landed batch (one tiny row)."""
+    ledger.land(ledger.spark.createDataFrame([span], MARKS), batch_id, "marks")
+
+
+def marked_span(ledger: Ledger, below: int | None = None) -> tuple[int, int] | None:
+    """First and last second over the recorded batches (those before ``below``).
+
+    Reads one row per batch instead of the landed rows themselves.
+    """
+    marks = ledger.read("marks", MARKS)
+    if below is not None:
+        marks = marks.where(F.col("batch") < below)
+    row = marks.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    return None if row is None or row["lo"] is None else (int(row["lo"]), int(row["hi"]))
+
+
+def second_sink(root: str, compute: Callable[[DataFrame, int, int], DataFrame]):
     """``foreachBatch`` function for results defined per second of data.
 
     ``compute(rows, lo, hi)`` gets all landed rows of the seconds lo..hi
@@ -104,16 +123,9 @@ def read_appended(spark: SparkSession, root: str) -> DataFrame:
     return Ledger(spark, root).read("rows").drop("batch")
 
 
-def last_second(ledger: Ledger) -> int | None:
-    span = _span(ledger.read("rows"))
-    return None if span is None else span[1]
-
-
 # --- log lines ------------------------------------------------------------------
 
 LINE_SCHEMA = "seq bigint, arrival_ts timestamp, value string"
-URL_ROWS = "seq bigint, batch_time timestamp, url string"
-CLASS_ROWS = "seq bigint, batch_time timestamp, status_class string"
 
 
 def strict_url_rows(lines: DataFrame) -> DataFrame:
@@ -143,14 +155,14 @@ def sliding_url_counts_stream(lines: DataFrame, root: str, checkpoint: str) -> S
     """Stream: per-tick url counts over the last 300 s, kept in ``root``."""
     return run_available(strict_url_rows(lines).writeStream
                          .option("checkpointLocation", checkpoint)
-                         .foreachBatch(tick_sink(root, _url_counts, rows_schema=URL_ROWS)))
+                         .foreachBatch(tick_sink(root, _url_counts)))
 
 
 def top_urls_stream(lines: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Stream: the ten most requested urls of the last five minutes, every tick."""
     return run_available(strict_url_rows(lines).writeStream
                          .option("checkpointLocation", checkpoint)
-                         .foreachBatch(tick_sink(root, _top_urls, rows_schema=URL_ROWS)))
+                         .foreachBatch(tick_sink(root, _top_urls)))
 
 
 def read_ticks(spark: SparkSession, root: str, key: str = "window_end") -> DataFrame:
@@ -167,13 +179,13 @@ def error_alarm_stream(lines: DataFrame, root: str, checkpoint: str) -> Streamin
     """Stream: per-tick alarm verdict over the last five minutes of arrivals."""
     return run_available(status_class_rows(lines).writeStream
                          .option("checkpointLocation", checkpoint)
-                         .foreachBatch(tick_sink(root, _alarm, rows_schema=CLASS_ROWS)))
+                         .foreachBatch(tick_sink(root, _alarm)))
 
 
 def read_alarm(spark: SparkSession, root: str) -> DataFrame:
     """Every tick from the first to the last second, empty windows included."""
     ledger = Ledger(spark, root)
-    span = _span(ledger.read("rows"))
+    span = marked_span(ledger)
     if span is None:
         return spark.createDataFrame(
             [], "window_end timestamp, success bigint, failure bigint, ratio double, verdict string")
@@ -187,9 +199,6 @@ def read_alarm(spark: SparkSession, root: str) -> DataFrame:
 
 # --- per-batch SQL ------------------------------------------------------------------
 
-RECORD_ROWS = "seq bigint, batch_time timestamp, url string, status int, agent string"
-
-
 def request_record_rows(lines: DataFrame) -> DataFrame:
     p = O.parsed(lines, ["seq", "arrival_ts"])
     valid = F.col("is_valid")
@@ -217,7 +226,7 @@ def requests_sql_stream(lines: DataFrame, root: str, checkpoint: str,
 
     return run_available(request_record_rows(lines).writeStream
                          .option("checkpointLocation", checkpoint)
-                         .foreachBatch(second_sink(root, compute, rows_schema=RECORD_ROWS)))
+                         .foreachBatch(second_sink(root, compute)))
 
 
 # --- hourly counts in complete mode ------------------------------------------------------

@@ -35,7 +35,7 @@ def preview_stream(posts: DataFrame, root: str, checkpoint: str, n: int = 10):
     def compute(rows: DataFrame, lo: int, hi: int) -> DataFrame:
         return preview(rows.dropDuplicates(["post_id"]), n)
     return run_available(post_rows(posts).writeStream.option("checkpointLocation", checkpoint)
-                         .foreachBatch(second_sink(root, compute, POST_ROWS)))
+                         .foreachBatch(second_sink(root, compute)))
 
 
 def _update_totals(ledger: Ledger, batch: DataFrame, batch_id: int) -> tuple[int, int] | None:
