@@ -63,12 +63,12 @@ def parse_access_log(df: DataFrame, keep: list[str], value: str = "value") -> Da
 
     Fields are NULL for invalid lines, and an absent IP (the line starts
     with the space) is NULL as well.  The match and the field array are
-    computed once per line in their own projection; Catalyst keeps that
-    projection apart because merging it would repeat the regex for every
-    field.
+    computed once per line, apart from the projections that use them.
     """
-    matched = df.select(*keep, is_valid_line(F.col(value)).alias("is_valid"),
-                        log_fields(F.col(value)).alias("_fields"))
+    # A one-row generator holds the match: filters on the fields cannot be
+    # pushed beneath it, so they never carry a second copy of the regex.
+    matched = df.select(*keep, F.inline(F.array(F.struct(
+        is_valid_line(F.col(value)).alias("is_valid"), log_fields(F.col(value)).alias("_fields")))))
     valid = F.col("is_valid")
     cols = []
     for i, name in enumerate(LOG_FIELDS):
