@@ -238,3 +238,20 @@ def test_sessions_across_day_blocks_match_a_plain_loop(spark):
     assert got == want
     upd = {r["seq"]: (r["session_length"], len(r["clickstream"])) for r in S.session_updates(clicks).collect()}
     assert len(upd) == len(rows)
+
+
+def test_pruned_top_k_equals_full_ranking(spark):
+    """Made-up per-second counts with many keys and ties; pruning must not change the top 10."""
+    import random
+    rng = random.Random(3)
+    t0 = 1704067200
+    rows = []
+    for s in range(0, 1500, 3):
+        for _ in range(rng.randrange(1, 8)):
+            key = f"/k{min(int(rng.paretovariate(1.2)), 40)}"
+            rows.append((key, dt.datetime.fromtimestamp(t0 + s, UTC), rng.randrange(1, 4)))
+    per_sec = (spark.createDataFrame(rows, "url string, batch_time timestamp, n long")
+               .groupBy("url", "batch_time").agg(F.sum("n").alias("n")))
+    full = W.top_k_per_tick(W.sliding_counts(per_sec, ["url"]), "url", 10)
+    pruned = W.sliding_top_k(per_sec, "url", 10)
+    assert sorted(tuple(r) for r in pruned.collect()) == sorted(tuple(r) for r in full.collect())

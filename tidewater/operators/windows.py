@@ -118,6 +118,66 @@ def sliding_counts(per_second: DataFrame, keys: Sequence[str], size: int = WINDO
             .select(F.timestamp_seconds("_t").alias("window_end"), *keys, "n"))
 
 
+def minute_floor_bounds(per_second: DataFrame, key: str, k: int, size: int,
+                        time_col: str = "batch_time") -> DataFrame | None:
+    """Per minute M: a lower bound of the k-th largest window count at every tick of M.
+
+    Every window [t - size + 1, t] with t in [M, M + 59] contains the whole
+    minutes M - 60j (j = 1 .. (size - 60) div 60), so a key's hits in those
+    minutes never exceed its count at any tick of M.  The k-th largest of
+    those sums is therefore at most the k-th largest window count; keys
+    whose count is below it cannot be in the top k.  Returns ``m, floor``
+    (epoch seconds), one row per minute, or None if the window is too short
+    to contain a whole minute.
+    """
+    spans = (size - 60) // 60
+    if spans < 1:
+        return None
+    s = F.unix_seconds(time_col)
+    per_min = (per_second.groupBy(key, (F.floor(s / 60) * 60).alias("m0"))
+               .agg(F.sum("n").alias("c")))
+    inside = (per_min.select(key, F.explode(F.sequence(F.lit(1), F.lit(spans))).alias("j"), "m0", "c")
+              .select(key, (F.col("m0") + F.col("j") * 60).alias("m"), "c")
+              .groupBy(key, "m").agg(F.sum("c").alias("lb")))
+    w = Window.partitionBy("m").orderBy(F.desc("lb"))
+    best = inside.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    return best.groupBy("m").agg(
+        F.when(F.count(F.lit(1)) >= k, F.min("lb")).otherwise(F.lit(0)).alias("floor"))
+
+
+def sliding_top_k(per_second: DataFrame, key: str, k: int = 10, size: int = WINDOW_SECONDS,
+                  block: int = BLOCK_SECONDS, time_col: str = "batch_time",
+                  last_tick: int | None = None) -> DataFrame:
+    """The k largest window counts of every tick: ``window_end, rank, key, n``.
+
+    Same result as ranking :func:`sliding_counts`, but intervals are first
+    cut at minute boundaries and dropped where their count is below the
+    minute's lower bound (:func:`minute_floor_bounds`), so only keys that can
+    reach the top k are expanded to ticks.  With many keys per window this
+    removes nearly all of the expansion.
+    """
+    if last_tick is None:
+        bounds = tick_bounds(per_second, time_col)
+        if bounds is None:
+            return top_k_per_tick(sliding_counts(per_second, [key], size, block, time_col), key, k)
+        last_tick = bounds[1]
+    iv = sliding_intervals(per_second, [key], ["n"], size, block, time_col)
+    iv = iv.where((F.col("n") > 0) & (F.col("lo") <= last_tick)).select(
+        key, "lo", F.least(F.col("hi"), F.lit(last_tick)).alias("hi"), "n")
+    floors = minute_floor_bounds(per_second, key, k, size, time_col)
+    if floors is not None:
+        chunks = iv.select(key, "lo", "hi", "n", F.explode(F.sequence(
+            F.floor(F.col("lo") / 60) * 60, F.floor(F.col("hi") / 60) * 60, F.lit(60))).alias("m"))
+        kept = (chunks.join(floors, "m", "left")
+                .where(F.col("n") >= F.coalesce(F.col("floor"), F.lit(0)))
+                .select(key, F.greatest("lo", "m").alias("lo"), F.least("hi", F.col("m") + 59).alias("hi"), "n"))
+    else:
+        kept = iv
+    ticks = (kept.select(F.explode(F.sequence("lo", "hi")).alias("_t"), key, "n")
+             .select(F.timestamp_seconds("_t").alias("window_end"), key, "n"))
+    return top_k_per_tick(ticks, key, k)
+
+
 def dense_ticks(spark, first: int, last: int) -> DataFrame:
     """Every tick from ``first`` to ``last`` epoch seconds, as ``window_end``."""
     return spark.range(first, last + 1).select(F.timestamp_seconds("id").alias("window_end"))

@@ -112,15 +112,14 @@ def sliding_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_urls(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """The k most requested urls of the last five minutes at every tick."""
-    return W.top_k_per_tick(sliding_url_counts(spark, data_dir), "url", k)
+    return top_urls_from_lines(_lines(spark, data_dir), k)
 
 
 def top_urls_from_lines(lines: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top urls of any line source with ``seq, arrival_ts, value``."""
     per_sec = W.per_second_counts(_strict_url_rows(lines), ["url"])
     bounds = _bounds(lines)
-    counts = W.sliding_counts(per_sec, ["url"], last_tick=bounds[1] if bounds else None)
-    return W.top_k_per_tick(counts, "url", k)
+    return W.sliding_top_k(per_sec, "url", k, last_tick=bounds[1] if bounds else None)
 
 
 def approx_top_urls_sliding(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
@@ -139,8 +138,7 @@ def top_talkers_sliding(spark: SparkSession, data_dir: str, k: int = TOP_K) -> D
     p = O.parsed(lines, ["seq", "arrival_ts"]).where("is_valid AND ip IS NOT NULL")
     rows = p.select("seq", L.batch_time(F.col("arrival_ts")).alias("batch_time"), "ip")
     per_sec = W.per_second_counts(rows, ["ip"])
-    counts = W.sliding_counts(per_sec, ["ip"])
-    return W.top_k_per_tick(counts, "ip", k)
+    return W.sliding_top_k(per_sec, "ip", k)
 
 
 def _class_rows(lines: DataFrame) -> DataFrame:

@@ -118,6 +118,4 @@ def trending_hashtags(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Dat
     """Top k hashtags of the last five minutes of posts, every second."""
     posts = distinct_posts(spark, data_dir)
     bounds = W.tick_bounds(posts.select("batch_time"))
-    counts = W.sliding_counts(hashtag_seconds(posts), ["tag"],
-                              last_tick=bounds[1] if bounds else None)
-    return W.top_k_per_tick(counts, "tag", k)
+    return W.sliding_top_k(hashtag_seconds(posts), "tag", k, last_tick=bounds[1] if bounds else None)

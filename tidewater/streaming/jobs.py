@@ -148,7 +148,9 @@ def _url_counts(rows: DataFrame, a: int, b: int) -> DataFrame:
 
 
 def _top_urls(rows: DataFrame, a: int, b: int) -> DataFrame:
-    return W.top_k_per_tick(_url_counts(rows, a, b), "url", 10)
+    per_sec = W.per_second_counts(rows, ["url"])
+    top = W.sliding_top_k(per_sec, "url", 10, last_tick=b)
+    return top.where(F.unix_seconds("window_end") >= a)
 
 
 def sliding_url_counts_stream(lines: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
