@@ -8,6 +8,8 @@ and a restarted query picks up only new files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,5 +61,19 @@ def text_dir_stream(spark: SparkSession, folder: str, max_files: int | None = No
 
 
 def _strip_scheme(path: str) -> str:
-    import re
     return re.escape(re.sub(r"^file:", "", path))
+
+
+def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Newline-delimited text from a TCP socket, stamped with its arrival.
+
+    ``arrival_ts`` is the time the line was read; a socket has no offsets,
+    so ``seq`` is a hash of the arrival time and the text, and a restart
+    cannot replay lost lines.  Use landed files or a broker for anything
+    that must survive a failure.
+    """
+    df = (spark.readStream.format("socket").option("host", host).option("port", port)
+          .option("includeTimestamp", "true").load())
+    return df.select(F.xxhash64("timestamp", "value").alias("seq"),
+                     F.col("timestamp").alias("arrival_ts"), "value",
+                     F.timestamp_seconds(F.unix_seconds("timestamp") + 1).alias("batch_time"))
