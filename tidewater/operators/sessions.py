@@ -84,6 +84,17 @@ def session_first_urls(clicks: DataFrame, seconds: DataFrame, k: int = MAX_CLICK
         F.transform(F.slice(F.array_sort(F.collect_list("c")), 1, k), lambda c: c["url"]).alias("first_urls"))
 
 
+def session_spans(clicks: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """One row per session without its urls: ``ip, session_start, last_seen, session_length``.
+
+    For jobs that only count sessions or measure them; it skips gathering
+    the first clicks.
+    """
+    sec = session_seconds(clicks, gap)
+    return sec.groupBy("ip", "session_start").agg(
+        F.max("batch_time").alias("last_seen"), F.sum("hits").cast("long").alias("session_length"))
+
+
 def sessions(clicks: DataFrame, gap: int = GAP_SECONDS, k: int = MAX_CLICKS) -> DataFrame:
     """One row per session: ``ip, session_start, last_seen, session_length, clickstream``.
 

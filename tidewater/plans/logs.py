@@ -403,7 +403,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bounce_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of single-click sessions per hour of session start."""
-    sess = sessions(spark, data_dir)
+    sess = S.session_spans(_clicks(spark, data_dir))
     return (sess.select(L.hour_start(F.col("session_start")).alias("hour_start"), "session_length")
             .groupBy("hour_start")
             .agg(F.count(F.lit(1)).alias("sessions"),
@@ -414,7 +414,7 @@ def bounce_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions have each hit count."""
-    return (sessions(spark, data_dir).groupBy("session_length")
+    return (S.session_spans(_clicks(spark, data_dir)).groupBy("session_length")
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 
@@ -432,7 +432,7 @@ def active_sessions_per_minute(spark: SparkSession, data_dir: str, gap: int = S.
         return spark.createDataFrame([], "minute timestamp, live bigint")
     lo_min = bounds[0] // 60 * 60
     hi_min = bounds[1] // 60 * 60
-    sess = S.sessions(O.click_rows(lines), gap)
+    sess = S.session_spans(O.click_rows(lines), gap)
     start = F.ceil(F.unix_seconds("session_start") / 60) * 60
     end = F.floor((F.unix_seconds("last_seen") + gap) / 60) * 60
     spans = sess.select(F.greatest(start, F.lit(lo_min)).alias("a"),
