@@ -74,3 +74,20 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a fresh table in the shared folder and read it back.
+
+    Used where one intermediate table feeds several branches of a plan, so
+    that the input is scanned and parsed once and a lost executor recomputes
+    from the written table, not from the raw input.  Without a checkpoint
+    folder the DataFrame is returned as it is (each branch recomputes it).
+    """
+    spark = df.sparkSession
+    try:
+        path = work_dir(spark, name)
+    except RuntimeError:
+        return df
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.config import materialize
 from tidewater.operators import windows as W
 
 GAP_SECONDS = 1800
@@ -44,7 +45,8 @@ def session_seconds(clicks: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     ``keyed_running``), so an IP that is active every second of a long span
     is still spread over many tasks.
     """
-    sec = clicks.groupBy("ip", "batch_time").agg(F.count_distinct("seq").alias("hits"))
+    sec = materialize(clicks.groupBy("ip", "batch_time").agg(F.count_distinct("seq").alias("hits")),
+                      "active-seconds")
     prev = W.keyed_previous(sec, ["ip"], "batch_time", ["batch_time"])
     s, p = F.unix_seconds("batch_time"), F.unix_seconds("prev_batch_time")
     flagged = prev.select(
@@ -58,10 +60,10 @@ def session_seconds(clicks: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
                               F.col("hits_upto").alias("start_hits"),
                               F.col("secs_upto").alias("start_secs")).alias("a")
     joined = scanned.join(at_start, _on("c", "a", "session_start"))
-    return joined.select(
+    return materialize(joined.select(
         F.col("c.ip").alias("ip"), "batch_time", "hits", F.col("c.session_start").alias("session_start"),
         (F.col("hits_upto") - F.col("start_hits")).cast("long").alias("hits_before"),
-        (F.col("secs_upto") - F.col("start_secs") + 1).cast("int").alias("sec_rank"))
+        (F.col("secs_upto") - F.col("start_secs") + 1).cast("int").alias("sec_rank")), "session-seconds")
 
 
 def first_clicks_per_second(clicks: DataFrame, k: int = MAX_CLICKS) -> DataFrame:

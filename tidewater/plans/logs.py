@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.config import work_dir
+from tidewater.config import materialize, work_dir
 from tidewater.functions import logs as L
 from tidewater.operators import health as H
 from tidewater.operators import logs as O
@@ -121,9 +121,13 @@ def top_urls(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
 
 
 def top_urls_from_lines(lines: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Top urls of any line source with ``seq, arrival_ts, value``."""
-    per_sec = W.per_second_counts(_strict_url_rows(lines), ["url"])
+    """Top urls of any line source with ``seq, arrival_ts, value``.
+
+    The per-second counts feed both the intervals and their lower bounds,
+    so they are written once; the last tick is the last second of any line.
+    """
     bounds = _bounds(lines)
+    per_sec = materialize(W.per_second_counts(_strict_url_rows(lines), ["url"]), "url-seconds")
     return W.sliding_top_k(per_sec, "url", k, last_tick=bounds[1] if bounds else None)
 
 
@@ -142,7 +146,7 @@ def top_talkers_sliding(spark: SparkSession, data_dir: str, k: int = TOP_K) -> D
     lines = _lines(spark, data_dir)
     p = O.parsed(lines, ["seq", "arrival_ts"]).where("is_valid AND ip IS NOT NULL")
     rows = p.select("seq", L.batch_time(F.col("arrival_ts")).alias("batch_time"), "ip")
-    per_sec = W.per_second_counts(rows, ["ip"])
+    per_sec = materialize(W.per_second_counts(rows, ["ip"]), "ip-seconds")
     return W.sliding_top_k(per_sec, "ip", k)
 
 
@@ -324,7 +328,8 @@ def url_hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sessions ----------------------------------------------------------------
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.click_rows(_lines(spark, data_dir))
+    """Click rows, parsed once and written, since every session job reads them several times."""
+    return materialize(O.click_rows(_lines(spark, data_dir)), "clicks")
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +350,7 @@ def session_snapshot(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
         if bounds is None:
             return spark.createDataFrame([], "ip string, session_length bigint, clickstream array<string>")
         at = _ts(bounds[1])
-    return S.session_snapshot(O.click_rows(lines), at)
+    return S.session_snapshot(materialize(O.click_rows(lines), "clicks"), at)
 
 
 def _ts(epoch_seconds: int):
@@ -432,7 +437,7 @@ def active_sessions_per_minute(spark: SparkSession, data_dir: str, gap: int = S.
         return spark.createDataFrame([], "minute timestamp, live bigint")
     lo_min = bounds[0] // 60 * 60
     hi_min = bounds[1] // 60 * 60
-    sess = S.session_spans(O.click_rows(lines), gap)
+    sess = S.session_spans(materialize(O.click_rows(lines), "clicks"), gap)
     start = F.ceil(F.unix_seconds("session_start") / 60) * 60
     end = F.floor((F.unix_seconds("last_seen") + gap) / 60) * 60
     spans = sess.select(F.greatest(start, F.lit(lo_min)).alias("a"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.config import work_dir
+from tidewater.config import materialize, work_dir
 from tidewater.functions.logs import batch_time
 from tidewater.functions.text import fold_case, is_hashtag, utf16_length
 from tidewater.operators import windows as W
@@ -51,7 +51,7 @@ def running_from_stats(stats: DataFrame) -> DataFrame:
 
 def running_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and characters so far, and their truncated mean, after each second."""
-    return running_from_stats(batch_stats(distinct_posts(spark, data_dir)))
+    return running_from_stats(materialize(batch_stats(distinct_posts(spark, data_dir)), "post-seconds"))
 
 
 def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,4 +118,5 @@ def trending_hashtags(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Dat
     """Top k hashtags of the last five minutes of posts, every second."""
     posts = distinct_posts(spark, data_dir)
     bounds = W.tick_bounds(posts.select("batch_time"))
-    return W.sliding_top_k(hashtag_seconds(posts), "tag", k, last_tick=bounds[1] if bounds else None)
+    tags = materialize(hashtag_seconds(posts), "tag-seconds")
+    return W.sliding_top_k(tags, "tag", k, last_tick=bounds[1] if bounds else None)
