@@ -153,3 +153,11 @@ def test_post_archive_limit_on_stored_posts(spark, mid_dir):
         if total > 1000:
             assert i == len(order) - 1
     assert total > 1000
+
+
+def test_most_frequent_ranks_across_partitions(spark, mid_dir):
+    counts = text.word_counts(spark, mid_dir)
+    rows = sorted(((r["n"], r["word"]) for r in counts.collect()), key=lambda x: (-x[0], x[1].encode("utf-8")))
+    for n in (1, 37, len(rows) + 5):
+        got = [(r["rank"], r["word"], r["n"]) for r in text.most_frequent(counts, n).orderBy("rank").collect()]
+        assert got == [(i + 1, w, c) for i, (c, w) in enumerate(rows[:n])]
