@@ -24,7 +24,7 @@ def test_kmeans_update_with_split():
     assert c[0][0] == 3.0 + 3e-14 and c[2][0] == 3.0 - 3e-14
 
 
-def test_sgd_batch_matches_reference_values():
+def test_sgd_batch_on_four_points():
     xs = [-1.0, -0.5, 0.25, 1.0]
     ys = [0.6 * x + 0.2 for x in xs]
     w, b = M.sgd_batch(0.0, len(xs), sum(xs), sum(x * x for x in xs), sum(ys),

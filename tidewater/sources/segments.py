@@ -2,7 +2,7 @@
 
 Segment files hold one JSON object per line with ``seq``, ``ts_us`` (arrival
 time in epoch microseconds) and ``value``.  The source is a Python data
-source: the driver only lists file names to report offsets, and each file
+source: Spark's driver only lists file names to report offsets, and each file
 is one input partition read on the executors.
 
 Offsets are the name of the last file included, so files must be named so
