@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.config import ship_by_value
+from tidewater.config import materialize, ship_by_value
 
 ship_by_value(__name__)
 
@@ -121,7 +121,11 @@ def kmeans_train(train: DataFrame, init_centers: list[list[float]], out_path: st
     centers = np.array(init_centers, dtype=float)
     weights = np.zeros(len(centers)) if init_weights is None else np.array(init_weights, dtype=float)
     k, dim = centers.shape
-    pts = train.where(F.size("features") == dim).select("batch_time", "features")
+    # Written once, clustered by batch time, so each chunk's range filter
+    # reads only the files of its own batches instead of the whole input.
+    pts = materialize(train.where(F.size("features") == dim).select("batch_time", "features")
+                      .repartitionByRange("batch_time").sortWithinPartitions("batch_time"),
+                      "kmeans-points")
     # One row per batch: bounded by the number of batches, not by the points.
     sizes = [(r["batch_time"], r["n"]) for r in
              pts.groupBy("batch_time").agg(F.count(F.lit(1)).alias("n")).orderBy("batch_time").collect()]

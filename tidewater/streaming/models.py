@@ -22,7 +22,6 @@ from tidewater.operators.windows import tick_bounds
 from tidewater.streaming.jobs import run_available
 from tidewater.streaming.ledger import Ledger
 
-POINT_ROWS = "seq bigint, batch_time timestamp, role string, label double, features array<double>"
 
 
 def point_rows(lines: DataFrame, train_form: str = "vector") -> DataFrame:
@@ -59,9 +58,9 @@ def kmeans_sink(root: str, init_centers: list[list[float]] | None = None, k: int
         if span is None:
             return
         ledger.land(batch, batch_id, "rows")
-        rows = ledger.read("rows").drop("batch").dropDuplicates(["seq"])
-        train = rows.where((F.col("role") == "train") & (F.size("features") == dim))
-        init = init_centers or _first_points(train, k)
+        landed = ledger.read("rows").drop("batch")
+        init = init_centers or _first_points(
+            landed.where((F.col("role") == "train") & (F.size("features") == dim)).dropDuplicates(["seq"]), k)
         if len(init) < k:
             return
         lo = span[0]
@@ -79,12 +78,15 @@ def kmeans_sink(root: str, init_centers: list[list[float]] | None = None, k: int
                 got = before.where(F.col("batch_time") == F.lit(last)).orderBy("cluster").collect()
                 start_c = np.array([r["center"] for r in got], dtype=float)
                 start_w = np.array([r["weight"] for r in got], dtype=float)
-        fresh = M.kmeans_train(train.where(F.unix_seconds("batch_time") >= lo).select("batch_time", "features"),
+        # Copies of a row share its second, so filtering before de-duplication
+        # keeps the scan to the seconds that can change.
+        recent = landed.where(F.unix_seconds("batch_time") >= lo).dropDuplicates(["seq"])
+        train = recent.where((F.col("role") == "train") & (F.size("features") == dim))
+        fresh = M.kmeans_train(train.select("batch_time", "features"),
                                start_c.tolist(), work_dir(spark, "kmeans-stream"), init_weights=start_w)
         ledger.land(fresh, batch_id, "models")
         all_models = ledger.latest("models", ["batch_time", "cluster"], schema=M.MODEL_SCHEMA)
-        test = rows.where((F.col("role") == "test") & (F.size("features") == dim)
-                          & (F.unix_seconds("batch_time") >= lo))
+        test = recent.where((F.col("role") == "test") & (F.size("features") == dim))
         ledger.land(M.kmeans_predict(test, all_models, init), batch_id, "predictions")
     return handle
 
@@ -99,17 +101,18 @@ def regression_sink(root: str):
             return
         ledger.land(batch, batch_id, "rows")
         lo = span[0]
-        rows = ledger.read("rows").drop("batch").dropDuplicates(["seq"])
+        rows = (ledger.read("rows").drop("batch").where(F.unix_seconds("batch_time") >= lo)
+                .dropDuplicates(["seq"]))
         models = ledger.latest("models", "batch_time",
                                schema="batch_time timestamp, weight double, intercept double")
         before = models.where(F.unix_seconds("batch_time") < lo)
         last = before.orderBy(F.desc("batch_time")).limit(1).collect()
         w0 = last[0]["weight"] if last else 0.0
-        train = rows.where((F.col("role") == "train") & (F.unix_seconds("batch_time") >= lo))
+        train = rows.where(F.col("role") == "train")
         ledger.land(M.regression_train(train, start_weight=w0), batch_id, "models")
         all_models = ledger.latest("models", "batch_time",
                                    schema="batch_time timestamp, weight double, intercept double")
-        test = rows.where((F.col("role") == "test") & (F.unix_seconds("batch_time") >= lo))
+        test = rows.where(F.col("role") == "test")
         ledger.land(M.regression_predict(test, all_models), batch_id, "predictions")
     return handle
 
