@@ -63,3 +63,33 @@ def test_ledger_replay_changes_nothing(spark, tmp_path):
     assert ledger.land(df, 7, "t")
     assert not ledger.land(spark.createDataFrame([(1, "b")], "k int, v string"), 7, "t")
     assert [tuple(r) for r in ledger.latest("t", "k").collect()] == [(1, "a")]
+
+
+def test_session_tracker_joins_sessions_bridged_by_a_late_click(spark, tmp_path):
+    """Made-up clicks: 0 s and 1900 s are two sessions until a late click at 1500 s joins them."""
+    import datetime as dt
+
+    from tidewater.streaming import sessions as ST
+
+    base, t0 = str(tmp_path), 1704067200
+    os.makedirs(f"{base}/in")
+
+    def land(i, rows):
+        df = spark.createDataFrame(
+            [(q, dt.datetime.fromtimestamp(t0 + t, dt.timezone.utc), ip, u) for q, t, ip, u in rows],
+            "seq long, batch_time timestamp, ip string, url string")
+        df.coalesce(1).write.parquet(f"{base}/tmp{i}")
+        for name in os.listdir(f"{base}/tmp{i}"):
+            if name.endswith(".parquet"):
+                os.rename(f"{base}/tmp{i}/{name}", f"{base}/in/f{i}.parquet")
+
+    def run():
+        src = SS.records_stream(spark, f"{base}/in", "seq bigint, batch_time timestamp, ip string, url string", 1)
+        ST.session_tracker_stream(src, f"{base}/out", f"{base}/ckpt")
+
+    land(0, [(1, 0, "a", "/x"), (2, 1900, "a", "/z"), (3, 1900, None, "/n")])
+    run()
+    land(1, [(4, 1500, "a", "/y")])
+    run()
+    got = sorted((r[0] or "", r[1], list(r[2])) for r in ST.read_results(spark, f"{base}/out").collect())
+    assert got == [("", 1, ["/n"]), ("a", 3, ["/x", "/y", "/z"])]
