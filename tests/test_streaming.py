@@ -93,3 +93,17 @@ def test_session_tracker_joins_sessions_bridged_by_a_late_click(spark, tmp_path)
     run()
     got = sorted((r[0] or "", r[1], list(r[2])) for r in ST.read_results(spark, f"{base}/out").collect())
     assert got == [("", 1, ["/n"]), ("a", 3, ["/x", "/y", "/z"])]
+
+
+def test_ledger_compaction_keeps_the_newest_rows(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, v string")
+    ledger.land(rows((1, "a"), (1, "a2"), (2, "b")), 1, "t")
+    ledger.land(rows((1, "c")), 2, "t")
+    assert ledger.compact("t", "k", 2)
+    assert not ledger.compact("t", "k", 2)
+    ledger.land(rows((2, "d"), (2, "d2")), 3, "t")
+    got = sorted(tuple(r) for r in ledger.latest("t", "k").collect())
+    assert got == [(1, "c"), (2, "d"), (2, "d2")]
+    ledger.compact("t", "k", 4)
+    assert sorted(tuple(r) for r in ledger.latest("t", "k").collect()) == got

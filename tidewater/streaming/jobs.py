@@ -25,6 +25,9 @@ from tidewater.operators import windows as W
 from tidewater.streaming.ledger import Ledger
 
 TIMEOUT_SECONDS = 3600
+# Every this many micro-batches, published results are compacted so that
+# readers start from one copy instead of every version.
+COMPACT_EVERY = 50
 
 
 def run_available(writer, timeout: int = TIMEOUT_SECONDS) -> StreamingQuery:
@@ -43,7 +46,7 @@ def _span(df: DataFrame, col: str = "batch_time") -> tuple[int, int] | None:
 
 
 def tick_sink(root: str, compute: Callable[[DataFrame, int, int], DataFrame],
-              size: int = W.WINDOW_SECONDS):
+              size: int = W.WINDOW_SECONDS, key: str = "window_end"):
     """``foreachBatch`` function for results defined per one-second tick.
 
     ``compute(rows, a, b)`` gets the landed rows with ``batch_time`` in
@@ -68,6 +71,8 @@ def tick_sink(root: str, compute: Callable[[DataFrame, int, int], DataFrame],
         rows = ledger.read("rows").drop("batch").where(
             F.unix_seconds("batch_time").between(a - size + 1, b))
         ledger.land(compute(rows, a, b), batch_id, "ticks")
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            ledger.compact("ticks", key, batch_id)
     return handle
 
 
@@ -108,6 +113,8 @@ def second_sink(root: str, compute: Callable[[DataFrame, int, int], DataFrame]):
         rows = ledger.read("rows").drop("batch").where(
             F.unix_seconds("batch_time").between(lo, hi))
         ledger.land(compute(rows, lo, hi), batch_id, "ticks")
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            ledger.compact("ticks", "batch_time", batch_id)
     return handle
 
 

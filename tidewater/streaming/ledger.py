@@ -49,12 +49,46 @@ class Ledger:
                 .parquet(f"{self.path(name)}/batch=*")
                 .withColumn("batch", F.col("batch").cast("long")))
 
+    def _base(self, name: str) -> int | None:
+        """Batch id of the newest compacted copy of ``name``, if any."""
+        base = f"{name}__base"
+        if not self.exists(base):
+            return None
+        return self.read(base).agg(F.max("batch")).first()[0]
+
+    def _current(self, name: str, schema: str | None) -> DataFrame:
+        """The newest compacted copy plus the versions published after it."""
+        base_id = self._base(name)
+        df = self.read(name, schema)
+        if base_id is None:
+            return df
+        base = self.read(f"{name}__base").where(F.col("batch") == base_id)
+        return base.unionByName(df.where(F.col("batch") > base_id))
+
     def latest(self, name: str, key: str | list[str], where: Column | None = None,
                schema: str | None = None) -> DataFrame:
         """Rows of the newest version holding each key (all rows of that version)."""
         keys = [key] if isinstance(key, str) else key
-        df = self.read(name, schema)
+        df = self._current(name, schema)
         if where is not None:
             df = df.where(where)
         newest = df.groupBy(*keys).agg(F.max("batch").alias("batch"))
         return df.join(newest, [*keys, "batch"]).drop("batch")
+
+    def compact(self, name: str, key: str | list[str], batch_id: int) -> bool:
+        """Publish the newest rows of every key as one compacted copy at ``batch_id``.
+
+        Readers of :meth:`latest` then start from that copy and skip older
+        versions; nothing is deleted.  Idempotent like :meth:`land`.
+        """
+        keys = [key] if isinstance(key, str) else key
+        df = self._current(name, None)
+        newest = df.groupBy(*keys).agg(F.max("batch").alias("_newest"))
+        rows = (df.join(newest, keys).where(F.col("batch") == F.col("_newest"))
+                .drop("_newest", "batch"))
+        final = f"{self.path(name + '__base')}/batch={batch_id:012d}"
+        if path_exists(self.spark, final):
+            return False
+        tmp = fresh_path(self.root, f"{name}-base-{batch_id}")
+        rows.write.mode("errorifexists").parquet(tmp)
+        return publish(self.spark, tmp, final)
