@@ -255,3 +255,23 @@ def test_pruned_top_k_equals_full_ranking(spark):
     full = W.top_k_per_tick(W.sliding_counts(per_sec, ["url"]), "url", 10)
     pruned = W.sliding_top_k(per_sec, "url", 10)
     assert sorted(tuple(r) for r in pruned.collect()) == sorted(tuple(r) for r in full.collect())
+
+
+@pytest.mark.parametrize("query, want", [
+    ("select agent, count(*) as total from requests group by agent",
+     "select batch_time, agent, count(*) as total from requests group by batch_time, agent"),
+    ("SELECT url FROM requests WHERE status = 500",
+     "select batch_time, url from requests WHERE status = 500"),
+    ("select status, count(*) n from requests where url <> 'error' group by status having count(*) > 1;",
+     "select batch_time, status, count(*) n from requests where url <> 'error' group by batch_time, status having count(*) > 1"),
+])
+def test_per_batch_sql(query, want):
+    from tidewater.plans.logs import per_batch_sql
+    assert per_batch_sql(query) == want
+
+
+def test_requests_sql_runs_per_batch(spark, small_dir):
+    from tidewater.plans.logs import request_records, requests_sql
+    got = requests_sql(spark, small_dir, "select url from requests where status = 500")
+    want = request_records(spark, small_dir).where("status = 500").select("batch_time", "url")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())

@@ -381,17 +381,20 @@ def requests_sql(spark: SparkSession, data_dir: str,
 
 
 def per_batch_sql(query: str) -> str:
-    """Rewrite a one-batch aggregate query to run for every batch at once.
+    """Rewrite a one-batch query over ``requests`` to run for every batch at once.
 
-    Supports the shape ``select <exprs> from requests [where ...] group by
-    <keys>``: ``batch_time`` is added to the select list and the keys.
+    Supports ``select <exprs> from requests [where ...] [group by <keys>
+    [having ...]]``: ``batch_time`` is added to the select list and, when the
+    query groups, to the grouping keys, so each batch is aggregated on its own.
     """
-    m = re.fullmatch(r"\s*select\s+(?P<sel>.+?)\s+from\s+requests(?P<mid>(\s+where\s+.+?)?)"
-                     r"\s+group\s+by\s+(?P<keys>.+?)\s*;?\s*", query, flags=re.I | re.S)
+    m = re.fullmatch(r"\s*select\s+(?P<sel>.+?)\s+from\s+requests\b(?P<mid>(\s+where\s+.+?)?)"
+                     r"(\s+group\s+by\s+(?P<keys>.+?))?\s*;?\s*", query, flags=re.I | re.S)
     if not m:
-        raise ValueError("per-batch SQL must have the form select ... from requests group by ...")
-    return (f"select batch_time, {m['sel']} from requests{m['mid']} "
-            f"group by batch_time, {m['keys']}")
+        raise ValueError("per-batch SQL must have the form select ... from requests [where ...] [group by ...]")
+    text = f"select batch_time, {m['sel']} from requests{m['mid']}"
+    if m["keys"]:
+        text += f" group by batch_time, {m['keys']}"
+    return text
 
 
 def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
