@@ -97,6 +97,20 @@ def session_spans(clicks: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
         F.max("batch_time").alias("last_seen"), F.sum("hits").cast("long").alias("session_length"))
 
 
+def session_first_url(clicks: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """Per session: ``ip, session_start, url`` of its first click.
+
+    The first click of a session is the smallest seq in its first active
+    second, so only one click per (ip, second) is kept before the join.
+    """
+    starts = (session_seconds(clicks, gap).where(F.col("sec_rank") == 1)
+              .select("ip", "batch_time", "session_start").alias("s"))
+    firsts = (clicks.groupBy("ip", "batch_time").agg(F.min_by("url", "seq").alias("url")).alias("f"))
+    return (firsts.join(starts, _on("f", "s", "batch_time"))
+            .select(F.col("s.ip").alias("ip"), F.col("s.session_start").alias("session_start"),
+                    F.col("f.url").alias("url")))
+
+
 def sessions(clicks: DataFrame, gap: int = GAP_SECONDS, k: int = MAX_CLICKS) -> DataFrame:
     """One row per session: ``ip, session_start, last_seen, session_length, clickstream``.
 

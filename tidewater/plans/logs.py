@@ -399,9 +399,8 @@ def per_batch_sql(query: str) -> str:
 
 def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions start on each url."""
-    sess = sessions(spark, data_dir)
-    return (sess.select(F.get("clickstream", 0).alias("url"))
-            .groupBy("url").agg(F.count(F.lit(1)).alias("sessions")))
+    firsts = S.session_first_url(_clicks(spark, data_dir))
+    return firsts.groupBy("url").agg(F.count(F.lit(1)).alias("sessions"))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
