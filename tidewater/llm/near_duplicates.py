@@ -11,8 +11,10 @@ the elementwise maximum of two sketches is the sketch of the union.
 3.  A joint likelihood over the registers of both texts and their known set
     sizes drops pairs that are clearly less similar than asked.
 4.  The rest are compared on their full sets.
-5.  Only texts that share a bucket but ended up in different groups are still
-    unknown to each other; those pairs take steps 3 and 4 as well.
+5.  Texts that share a bucket with the smallest id's group but are outside
+    that group may still be linked to another member, or to each other.  Such
+    families are cut into blocks and compared block by block inside the tasks,
+    which return the links alone.
 
 So a group of thousands of copies costs one pair per copy, and no link
 between two groups is missed for that.
@@ -40,6 +42,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 STEP, RATE = 1.1, 20.0
 #: Pairs estimated this far below the least similarity are dropped: over five standard errors.
 MARGIN = 0.15
+#: Shingles in a block of texts that are compared with each other at once.
+BLOCK_SHINGLES = 60_000
 _FACTORS = powers(0xD1342543DE82EF95, REGISTERS + 1)[1:]
 
 
@@ -142,6 +146,55 @@ def _alike(percent: int, words: int):
     return alike
 
 
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets share."""
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(place, kind="stable")
+    place, owner = place[order], owner[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, len(values), 4096):
+        a, b = np.searchsorted(place, [low, low + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[a:b], place[a:b] - low] = 1
+        shared += has @ has.T
+    return shared
+
+
+def _block_links(percent: int, words: int):
+    def compare(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                texts = {x["doc_id"]: x for x in row["outside"] + row["family"]}
+                ids, group = np.array(list(texts)), np.array([x["own"] for x in texts.values()])
+                sets = shingle_sets(pa.array([x["text"] for x in texts.values()], pa.string()), words)
+                sizes, shared = np.array([len(s) for s in sets]), _overlaps(sets)
+                near = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+                a, b = np.nonzero(near & (group[:, None] != group) & (ids[:, None] < ids))
+                yield pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
+    return compare
+
+
+def _outside_links(buckets: DataFrame, groups: DataFrame, texts: DataFrame, bodies: DataFrame, percent: int,
+                   words: int) -> DataFrame:
+    """Links ``a, b`` between texts of one bucket that are in different groups."""
+    group = lambda node, name: groups.select(F.col("node").alias(node), F.col("root").alias(name))
+    grouped = (buckets.join(group("doc_id", "own"), "doc_id", "left").join(group("head", "main"), "head", "left")
+               .select("band", "doc_id", F.coalesce("own", "doc_id").alias("own"),
+                       F.coalesce("main", "head").alias("main")))
+    mixed = grouped.where("own <> main").select("band").distinct()
+    family = materialize(grouped.join(mixed, "band", "left_semi").select("main", "doc_id", "own").distinct()
+                         .join(texts.select("doc_id", "n_shingles"), "doc_id"), "families")
+    sizes = (family.groupBy("main").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
+             .where("n > 2").select("main", F.ceil(F.col("total") / BLOCK_SHINGLES).alias("blocks")))
+    rows = (family.join(sizes, "main").join(bodies.dropDuplicates(["doc_id"]), "doc_id")
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
+    block = lambda df, name: df.groupBy("main", "block").agg(
+        F.collect_list(F.struct("doc_id", "own", "text")).alias(name)).drop("block")
+    return (block(rows.where("own <> main"), "outside").join(block(rows, "family"), "main").drop("main")
+            .mapInArrow(_block_links(percent, words), "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = SHINGLE_WORDS,
                     percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
@@ -164,11 +217,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     heads = bands.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
     buckets = materialize(bands.join(heads.select("band", "head"), "band"), "buckets")
 
+    # Only texts that share a bucket are ever compared: their bodies are set apart once.
+    bodies = materialize(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "bodies")
+
     def links(pairs: DataFrame) -> DataFrame:
         sketch = lambda side: texts.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"),
                                            F.col("registers").alias(f"registers_{side}"))
-        body = lambda side: docs.where("doc_id is not null").select(F.col("doc_id").alias(side),
-                                                                    F.col("text").alias(f"text_{side}"))
+        body = lambda side: bodies.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
         possible = pairs.join(sketch("b"), "b").join(sketch("a"), "a").where(
             f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
         likely = materialize(possible.mapInArrow(_likely(percent), "a long, b long"), "pairs")
@@ -177,21 +232,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
 
     found = links(buckets.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct())
     groups = connected(found)
-
-    # Texts of one bucket in different groups: each of those outside the head's group against the others.
-    group = lambda node, name: groups.select(F.col("node").alias(node), F.col("root").alias(name))
-    grouped = (buckets.join(group("doc_id", "own"), "doc_id", "left").join(group("head", "main"), "head", "left")
-               .select("band", "head", "doc_id", F.coalesce("own", "doc_id").alias("own"),
-                       F.coalesce("main", "head").alias("main")))
-    strays = grouped.where("own <> main").select("band", F.col("doc_id").alias("stray"), F.col("own").alias("other"))
-    apart = materialize(strays.join(grouped.where("doc_id <> head"), "band")
-                        .where("own <> other and (own = main or doc_id < stray)")
-                        .select(F.least("stray", "doc_id").alias("a"), F.greatest("stray", "doc_id").alias("b"))
-                        .distinct(), "pairs")
-    if not apart.isEmpty():
-        more = links(apart)
-        if not more.isEmpty():
-            groups = connected(found.union(more))
+    more = materialize(_outside_links(buckets, groups, texts, bodies, percent, words), "links")
+    if not more.isEmpty():
+        groups = connected(found.union(more))
 
     members = (first.where("copies > 1").select(*sets, "first")
                .join(groups.withColumnRenamed("node", "first"), "first", "full")

@@ -28,7 +28,7 @@ from tidewater.sources.tables import read_table
 WINDOW_WORDS = 50
 MINIMISER_WORDS = 16
 #: Strings that one part of a bucket holds on average; larger buckets are split.
-BUCKET_STRINGS = 20_000
+BUCKET_STRINGS = 1_000
 _BASES = (0xA24BAED4963EE407, 0x9FB21C651E98DF25)
 
 
