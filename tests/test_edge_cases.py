@@ -275,3 +275,9 @@ def test_requests_sql_runs_per_batch(spark, small_dir):
     got = requests_sql(spark, small_dir, "select url from requests where status = 500")
     want = request_records(spark, small_dir).where("status = 500").select("batch_time", "url")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_vectors_with_huge_indices_are_null(spark):
+    rows = spark.createDataFrame([("(3,[99999999999],[1.0])",), ("(1,(3,[99999999999],[1.0]))",)], "text string")
+    got = rows.select(parse_vector(F.col("text")).alias("v"), parse_labeled(F.col("text")).alias("p")).collect()
+    assert all(r.v is None and r.p.features is None for r in got)

@@ -53,6 +53,28 @@ def test_quarantine_splits_every_seq_once(spark, odd_dir, tmp_path):
     assert g.count() == g.distinct().count() and b.count() == b.distinct().count()
 
 
+def test_a_second_load_joins_the_first(spark, odd_dir, tmp_path):
+    lines = read_table(spark, odd_dir, "access_lines")
+    write_quarantine(lines.where("seq % 2 = 0"), str(tmp_path))
+    paths = write_quarantine(lines, str(tmp_path))
+    seqs = [r.seq for path in paths for r in spark.read.parquet(path).select("seq").collect()]
+    assert sorted(seqs) == sorted(r.seq for r in lines.select("seq").distinct().collect())
+
+
+def test_an_archived_second_is_replaced(spark, tmp_path):
+    posts = spark.sql("select timestamp'2026-03-02' batch_time, explode(array('a', 'b')) text")
+    archive_batches(posts.where("text = 'a'"), str(tmp_path))
+    archive_batches(posts, str(tmp_path))
+    assert list(_lines_by_folder(str(tmp_path)).values()) == [Counter(["a", "b"])]
+
+
+def test_upsert_after_a_first_merge_that_broke_off(spark, tmp_path):
+    (tmp_path / "table" / "_merge-broken").mkdir(parents=True)
+    rows = spark.range(3).withColumnRenamed("id", "seq")
+    assert upsert_new_keys(rows, str(tmp_path / "table")) == 3
+    assert upsert_new_keys(rows, str(tmp_path / "table")) == 0
+
+
 def test_upsert_inserts_new_keys_only(spark, small_dir, tmp_path):
     lines = read_table(spark, small_dir, "access_lines").select("seq", "arrival_ts", "value")
     target = str(tmp_path / "table")

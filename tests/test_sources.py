@@ -32,8 +32,10 @@ def test_segment_source_reads_each_seq_once_across_a_restart(spark, tmp_path):
     run()
     _segment(f"{folder}/000002~edge00.log", [(4, base + 2_000_000, LINE.format(i=4, s=3))])
     run()
+    _segment(f"{folder}/000000~edge09.log", [(5, base, LINE.format(i=5, s=1))])    # late, under an earlier name
+    run()
     got = sorted((r["seq"], r["value"]) for r in J.read_appended(spark, root).collect())
-    assert [s for s, _ in got] == [1, 2, 3, 4]
+    assert [s for s, _ in got] == [1, 2, 3, 4, 5]
     assert got[2][1] == "not a log line"
 
 

@@ -42,7 +42,7 @@ def _sparse(text: Column) -> Column:
     pattern = rf"\A\s*{SPARSE}\s*\z"
     size = F.regexp_extract(text, pattern, 1).try_cast("int")
     idx = F.transform(_numbers(F.trim(F.regexp_extract(text, pattern, 2)), r"\s*,\s*"),
-                      lambda v: v.cast("int"))
+                      lambda v: v.try_cast("int"))
     vals = _numbers(F.trim(F.regexp_extract(text, pattern, 3)), r"\s*,\s*")
     ok = (text.rlike(pattern) & (F.size(idx) == F.size(vals))
           & F.forall(idx, lambda i: i < size))

@@ -37,6 +37,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches the pattern."""
+    fs, hpath = _fs(spark, pattern)
+    return bool(fs.globStatus(hpath))
+
+
 def publish(spark: SparkSession, fresh: str, final: str) -> bool:
     """Rename the folder ``fresh`` (made by the caller in this run) to ``final``.
 
@@ -60,7 +66,10 @@ def fresh_path(base: str, tag: str) -> str:
 
 
 def write_quarantine(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write valid rows to ``out_dir/structured`` and bad lines to ``out_dir/quarantine``.
+    """Add valid rows to ``out_dir/structured`` and bad lines to ``out_dir/quarantine``.
+
+    Every load is a folder of its own below these; the returned patterns read
+    all loads.  A seq that an earlier load has is left as it is.
 
     Lines are parsed and de-duplicated once into a staging table partitioned
     by validity; the two outputs are selected from it, so no line is parsed
@@ -68,15 +77,18 @@ def write_quarantine(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """
     spark = lines.sparkSession
     parsed = distinct_by(L.parse_access_log(lines, ["seq", "arrival_ts", "segment", "value"]), "seq")
-    staged_path = fresh_path(out_dir, "staged")
+    good_path, bad_path = f"{out_dir}/structured/load-*", f"{out_dir}/quarantine/load-*"
+    for earlier in (good_path, bad_path):
+        if has_match(spark, earlier):
+            parsed = parsed.join(spark.read.parquet(earlier).select("seq"), "seq", "left_anti")
+    staged_path, load = fresh_path(out_dir, "staged"), uuid.uuid4().hex
     parsed.write.mode("errorifexists").partitionBy("is_valid").parquet(staged_path)
     staged = spark.read.parquet(staged_path).withColumn("is_valid", F.col("is_valid").cast("boolean"))
-    good_path, bad_path = f"{out_dir}/structured", f"{out_dir}/quarantine"
     for cond, cols, final in ((F.col("is_valid"), LOG_TABLE_COLUMNS, good_path),
                               (~F.col("is_valid"), ["seq", "arrival_ts", "segment", "value"], bad_path)):
         tmp = fresh_path(out_dir, "out")
         staged.where(cond).select(*cols).write.mode("errorifexists").parquet(tmp)
-        publish(spark, tmp, final)
+        publish(spark, tmp, final.replace("*", load))
     return good_path, bad_path
 
 
@@ -90,7 +102,9 @@ def upsert_new_keys(batch: DataFrame, target_path: str, key: str = "seq") -> int
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates([key])
-    if path_exists(spark, target_path):
+    # A first merge that broke off leaves the folder without parts.
+    has_parts = has_match(spark, f"{target_path}/part=*")
+    if has_parts:
         current = spark.read.parquet(f"{target_path}/part=*").select(key)
         fresh = fresh.join(current, key, "left_anti")
     tmp = fresh_path(target_path, "merge")
@@ -99,7 +113,7 @@ def upsert_new_keys(batch: DataFrame, target_path: str, key: str = "seq") -> int
     if n:
         publish(spark, tmp, f"{target_path}/part={uuid.uuid4().hex}")
     else:
-        if not path_exists(spark, target_path):
+        if not has_parts:
             publish(spark, tmp, f"{target_path}/part={uuid.uuid4().hex}")
         else:
             fs, p = _fs(spark, tmp)
@@ -128,6 +142,8 @@ def _batch_file_writer(root: str, merged: bool):
         body = "".join(t + "\n" for t in texts).encode("utf-8")
         if merged:
             if filesystem.get_file_info(final).type != pafs.FileType.NotFound:
+                with filesystem.open_output_stream(f"{final}/{part}") as out:    # a replay replaces the batch
+                    out.write(body)
                 return
             tmp = f"{base}/_tmp-{ms}-{uuid.uuid4().hex[:12]}"
             filesystem.create_dir(tmp)
@@ -152,8 +168,7 @@ def archive_batches(posts: DataFrame, root: str, files_per_batch: int | None = 1
 
     With ``files_per_batch=1`` the rows are hash-partitioned by batch, and
     the task that holds a batch writes one file into a fresh folder and
-    renames the folder into place; a folder that already exists holds the same batch from an earlier
-    run and is kept.  With None every input partition writes its share of
+    renames the folder into place; if the batch was archived before, its file is written anew.  With None every input partition writes its share of
     each batch as its own file (named by the partition, so a retried task
     rewrites the same file).  Batches are written in parallel by the tasks;
     Spark's file writer is not used because it cannot name the folders.

@@ -46,18 +46,20 @@ class SegmentFile(InputPartition):
 
 
 class SegmentStreamReader(DataSourceStreamReader):
+    """Reads every file once.  The offset is the set of files read so far, so a
+    file that lands late under an earlier name is still new."""
+
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def initialOffset(self) -> dict:
-        return {"last": ""}
+        return {"files": []}
 
     def latestOffset(self) -> dict:
-        files = _list(self.path)
-        return {"last": files[-1] if files else ""}
+        return {"files": _list(self.path)}
 
     def partitions(self, start: dict, end: dict):
-        return [SegmentFile(n) for n in _list(self.path) if start["last"] < n <= end["last"]]
+        return [SegmentFile(n) for n in sorted(set(end["files"]) - set(start["files"]))]
 
     def read(self, partition: SegmentFile):
         filesystem, base = _filesystem(self.path)

@@ -24,18 +24,15 @@ from tidewater.operators import logs as O
 from tidewater.operators import windows as W
 from tidewater.streaming.ledger import Ledger
 
-TIMEOUT_SECONDS = 3600
 # Every this many micro-batches, published results are compacted so that
 # readers start from one copy instead of every version.
 COMPACT_EVERY = 50
 
 
-def run_available(writer, timeout: int = TIMEOUT_SECONDS) -> StreamingQuery:
-    """Start a query that processes everything available, then stops."""
+def run_available(writer) -> StreamingQuery:
+    """Start a query that processes everything available, however long that takes, then stops."""
     query = writer.trigger(availableNow=True).start()
-    if not query.awaitTermination(timeout):
-        query.stop()
-        raise TimeoutError("streaming query did not finish in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
