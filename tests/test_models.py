@@ -49,7 +49,7 @@ def _brute_kmeans(points_by_batch, init):
     return out
 
 
-def test_kmeans_chunks_equal_a_plain_loop(spark, mid_dir, tmp_path):
+def test_kmeans_equals_a_plain_loop(spark, mid_dir, tmp_path):
     pts = plans.kmeans_training_points(spark, mid_dir)
     init = plans.first_points(pts)
     rows = pts.collect()
@@ -57,8 +57,7 @@ def test_kmeans_chunks_equal_a_plain_loop(spark, mid_dir, tmp_path):
     for r in rows:
         by_batch.setdefault(r["batch_time"], []).append(list(r["features"]))
     want = _brute_kmeans(by_batch, init)
-    # A small chunk bound forces several chunks, as on a large table.
-    got = M.kmeans_train(pts, init, str(tmp_path / "models"), chunk_points=100).collect()
+    got = M.kmeans_train(pts, init, str(tmp_path / "models")).collect()
     assert len(got) == len(want) * len(init)
     for r in got:
         c, w = want[r["batch_time"]]
@@ -66,6 +65,28 @@ def test_kmeans_chunks_equal_a_plain_loop(spark, mid_dir, tmp_path):
         assert math.isclose(r["weight"], w[r["cluster"]])
 
 
+def test_kmeans_goes_on_over_days_and_a_crowded_second(spark, tmp_path):
+    """Made-up points: the second day starts from the first day's centres."""
+    rng = np.random.default_rng(5)
+    start = 1_772_409_590    # ten seconds before midnight
+    by_batch = {start + i: rng.normal([i % 3 * 8.0, 0.0], 3.0, (400 if i == 12 else 3, 2)).tolist() for i in range(40)}
+    init = [[0.0, 0.0], [1.0, 1.0], [20.0, 0.0]]
+    pts = spark.createDataFrame([(t, p) for t, ps in by_batch.items() for p in ps], "t long, features array<double>")
+    got = M.kmeans_train(pts.select(F.timestamp_seconds("t").alias("batch_time"), "features"), init,
+                         str(tmp_path / "models")).withColumn("t", F.unix_seconds("batch_time")).collect()
+    want = _brute_kmeans(by_batch, init)
+    assert len(got) == 40 * 3
+    for r in got:
+        c, w = want[r["t"]]
+        assert np.allclose(r["center"], c[r["cluster"]]) and math.isclose(r["weight"], w[r["cluster"]])
+
+
+def test_kmeans_without_training_points(spark, tmp_path):
+    none = spark.createDataFrame([], "batch_time timestamp, features array<double>")
+    assert M.kmeans_train(none, [], str(tmp_path / "a")).count() == 0
+    assert M.kmeans_train(none, [[0.0, 0.0]], str(tmp_path / "b")).count() == 0
+
+
 def test_regression_equals_per_point_gradient_descent(spark, mid_dir):
     train = plans.regression_points(spark, mid_dir, "train")
     got = {r["batch_time"]: (r["weight"], r["intercept"]) for r in M.regression_train(train).collect()}

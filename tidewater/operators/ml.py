@@ -8,11 +8,10 @@ points are many, so the work is split accordingly:
   sums per batch; the sequential warm-started descent then runs over a
   table with one row per batch.
 * K-means: the assignment of a batch depends on the centres left by the
-  previous batch, so batches are processed in time order.  Consecutive
-  batches are packed into chunks of bounded size and each chunk is one
-  task (numpy over Arrow batches); a batch that alone exceeds the bound is
-  assigned and summed by a distributed aggregate, with only k rows
-  returning.  Model versions are written to a table in the shared folder.
+  previous batch.  All batches of a day are assigned in parallel with
+  guessed centres and summed per cluster; the sums give better guesses,
+  until no cluster changes.  That fixed point is the sequential result.
+  Model versions are written to a table in the shared folder.
 
 Test points are scored by joining them to the model version in force at
 their batch (the latest training batch at or before it).
@@ -21,6 +20,7 @@ their batch (the latest training batch at or before it).
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -42,8 +42,6 @@ STEP = 0.1
 ITERATIONS = 50
 TOLERANCE = 0.001
 INITIAL_INTERCEPT = 1.0
-# Largest number of training points handled by one task.
-CHUNK_POINTS = 2_000_000
 
 MODEL_SCHEMA = "batch_time timestamp, cluster int, center array<double>, weight double"
 
@@ -77,104 +75,121 @@ def nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.argmin(d, axis=1)
 
 
-def _chunk_updater(centers: np.ndarray, weights: np.ndarray, decay: float):
+def _nearest_center(features, centers, k: int, dim: int):
+    """Column form of ``nearest``: smallest (squared distance, index) over k centres."""
+    def distance(j):
+        return sum(((F.get(features, d) - centers[j][d]) * (F.get(features, d) - centers[j][d])
+                    for d in range(dim)), F.lit(0.0))
+    return F.array_min(F.array(*[F.struct(distance(j).alias("d"), F.lit(j).alias("cluster"))
+                                 for j in range(k)]))["cluster"]
+
+
+def _center_literal(centers):
+    return F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in centers])
+
+
+def _updates(sums: DataFrame, centers: np.ndarray, weights: np.ndarray, decay: float) -> DataFrame:
+    """Run the batch updates in time order over one row per batch and cluster.
+
+    Returns per batch the centres before it (``guess``), the model after it
+    and a digest of each cluster's points.
+    """
     k, dim = centers.shape
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        c, w = centers, weights
-        out = []
-        pdf = pdf.sort_values("batch_time", kind="stable")
-        for bt, grp in pdf.groupby("batch_time", sort=True):
-            pts = np.array(grp["features"].tolist(), dtype=float).reshape(-1, dim)
-            idx = nearest(pts, c)
-            counts = np.bincount(idx, minlength=k)
-            sums = np.zeros((k, dim))
-            np.add.at(sums, idx, pts)
-            c, w = kmeans_update(c, w, counts, sums, decay)
-            for j in range(k):
-                out.append((bt, j, c[j].tolist(), float(w[j])))
-        return pd.DataFrame(out, columns=["batch_time", "cluster", "center", "weight"])
-    return run
-
-
-def _distance_struct(features, centers_col: str, dim: int):
-    """array_min over (squared distance, index): nearest centre, ties to lowest index."""
-    return F.array_min(F.transform(
-        F.col(centers_col), lambda c, j: F.struct(
-            F.aggregate(F.sequence(F.lit(0), F.lit(dim - 1)), F.lit(0.0),
-                        lambda acc, i: acc + (F.get(features, i) - F.get(c, i)) * (F.get(features, i) - F.get(c, i))
-                        ).alias("d"),
-            j.alias("cluster"))))["cluster"]
+    def run(key, pdf):
+        c, w, out = centers, weights, []
+        for bt, rows in pdf.groupby("batch_time", sort=True):
+            counts, totals, members = np.zeros(k), np.zeros((k, dim)), [""] * k
+            for r in rows.itertuples(index=False):
+                counts[r.cluster], totals[r.cluster], members[r.cluster] = r.m, r.totals, r.members
+            before = c.tolist()
+            c, w = kmeans_update(c, w, counts, totals, decay)
+            out.append((bt, before, c.tolist(), w.tolist(), members))
+        return pd.DataFrame(out, columns=["batch_time", "guess", "centers", "weights", "members"])
+
+    return sums.groupBy(F.lit(0).alias("_day")).applyInPandas(
+        run, "batch_time timestamp, guess array<array<double>>, centers array<array<double>>, "
+             "weights array<double>, members array<string>")
+
+
+def _train_day(points: DataFrame, centers: np.ndarray, weights: np.ndarray, decay: float):
+    """Per-batch models of one day, and the model after its last batch.
+
+    A batch is assigned with the centres that the batch before it leaves,
+    which are unknown at first.  So all batches are assigned at once with
+    guessed centres, and the updates over the resulting sums give the next
+    guess.  Up to the first batch whose clusters changed between two passes
+    the guess was right, so these batches are final and each pass settles at
+    least one more; in practice the number of settled batches doubles.
+    """
+    k, dim = centers.shape
+    features, settled, last = F.col("features"), [], None
+    while True:
+        if last is None:
+            guessed = points.withColumn("guess", _center_literal(centers))
+        else:
+            # One row per second of a day at most, so it always fits a broadcast.
+            guessed = points.join(F.broadcast(last.select("batch_time", "guess")), "batch_time")
+        sums = (guessed.select("batch_time", "features",
+                               _nearest_center(features, F.col("guess"), k, dim).alias("cluster"))
+                .groupBy("batch_time", "cluster")
+                .agg(F.count(F.lit(1)).alias("m"),
+                     F.sum(F.xxhash64("features").cast("decimal(20,0)")).cast("string").alias("members"),
+                     *[F.sum(F.get(features, d)).alias(f"s{d}") for d in range(dim)])
+                .select("batch_time", "cluster", "m", "members",
+                        F.array(*[f"s{d}" for d in range(dim)]).alias("totals")))
+        now = materialize(_updates(sums, centers, weights, decay), "kmeans-pass")
+        if last is None:
+            changed = now
+        else:
+            changed = (now.join(last.select("batch_time", F.col("members").alias("_before")), "batch_time")
+                       .where(F.col("members") != F.col("_before")))
+        first = changed.orderBy("batch_time").select("batch_time", "centers", "weights").limit(1).collect()
+        if not first:
+            settled.append(now)
+            end = now.orderBy(F.desc("batch_time")).select("centers", "weights").first()
+            return settled, np.array(end["centers"]), np.array(end["weights"])
+        bound = F.lit(first[0]["batch_time"])
+        settled.append(now.where(F.col("batch_time") <= bound))
+        centers, weights = np.array(first[0]["centers"]), np.array(first[0]["weights"])
+        points, last = points.where(F.col("batch_time") > bound), now.where(F.col("batch_time") > bound)
+        if last.isEmpty():
+            return settled, centers, weights
 
 
 def kmeans_train(train: DataFrame, init_centers: list[list[float]], out_path: str,
-                 decay: float = DECAY, chunk_points: int = CHUNK_POINTS,
-                 init_weights=None) -> DataFrame:
+                 decay: float = DECAY, init_weights=None) -> DataFrame:
     """Model after every training batch: ``batch_time, cluster, center, weight``.
 
     ``train`` holds ``batch_time, features`` with the dimension of the
     initial centres, whose weights are 0 unless ``init_weights`` is given
     (to continue from an earlier model).  Versions are written under
-    ``out_path``.
+    ``out_path``, one folder a day.  Without initial centres or training
+    points there is no model, so no row.
     """
     spark = train.sparkSession
+    if not len(init_centers):
+        return spark.createDataFrame([], MODEL_SCHEMA)
     centers = np.array(init_centers, dtype=float)
     weights = np.zeros(len(centers)) if init_weights is None else np.array(init_weights, dtype=float)
-    k, dim = centers.shape
-    # Written once, clustered by batch time, so each chunk's range filter
-    # reads only the files of its own batches instead of the whole input.
-    pts = materialize(train.where(F.size("features") == dim).select("batch_time", "features")
-                      .repartitionByRange("batch_time").sortWithinPartitions("batch_time"),
-                      "kmeans-points")
-    # One row per batch: bounded by the number of batches, not by the points.
-    sizes = [(r["batch_time"], r["n"]) for r in
-             pts.groupBy("batch_time").agg(F.count(F.lit(1)).alias("n")).orderBy("batch_time").collect()]
-    chunks, cur, cur_n = [], [], 0
-    for bt, n in sizes:
-        if cur and (cur_n + n > chunk_points or n > chunk_points):
-            chunks.append(cur)
-            cur, cur_n = [], 0
-        cur.append(bt)
-        cur_n += n
-        if n > chunk_points:
-            chunks.append(cur)
-            cur, cur_n = [], 0
-    if cur:
-        chunks.append(cur)
-    written = 0
-    for i, chunk in enumerate(chunks):
-        lo, hi = chunk[0], chunk[-1]
-        part = pts.where((F.col("batch_time") >= F.lit(lo)) & (F.col("batch_time") <= F.lit(hi)))
-        if len(chunk) == 1 and sizes and dict(sizes)[lo] > chunk_points:
-            cen = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in centers])
-            stats = (part.withColumn("_c", cen)
-                     .select(_distance_struct(F.col("features"), "_c", dim).alias("cluster"), "features")
-                     .groupBy("cluster")
-                     .agg(F.count(F.lit(1)).alias("m"),
-                          *[F.sum(F.get("features", d)).alias(f"s{d}") for d in range(dim)])
-                     .collect())
-            counts = np.zeros(k)
-            sums = np.zeros((k, dim))
-            for r in stats:
-                counts[r["cluster"]] = r["m"]
-                sums[r["cluster"]] = [r[f"s{d}"] for d in range(dim)]
-            centers, weights = kmeans_update(centers, weights, counts, sums, decay)
-            rows = [(lo, j, centers[j].tolist(), float(weights[j])) for j in range(k)]
-            spark.createDataFrame(rows, MODEL_SCHEMA).write.mode("errorifexists").parquet(
-                f"{out_path}/chunk={i:06d}")
-        else:
-            run = _chunk_updater(centers, weights, decay)
-            result = (part.groupBy(F.lit(i).alias("_chunk")).applyInPandas(
-                lambda key, pdf: run(pdf), MODEL_SCHEMA))
-            result.write.mode("errorifexists").parquet(f"{out_path}/chunk={i:06d}")
-            last = (spark.read.parquet(f"{out_path}/chunk={i:06d}")
-                    .where(F.col("batch_time") == F.lit(hi)).orderBy("cluster").collect())
-            centers = np.array([r["center"] for r in last], dtype=float)
-            weights = np.array([r["weight"] for r in last], dtype=float)
-        written += 1
-    if not written:
+    # Written once in time order, so that a pass reads only its own batches;
+    # the hash lets a batch with very many points span several files.
+    pts = materialize(train.where(F.size("features") == centers.shape[1]).select("batch_time", "features")
+                      .repartitionByRange("batch_time", F.xxhash64("features"))
+                      .sortWithinPartitions("batch_time"), "kmeans-points")
+    day = F.floor(F.unix_seconds("batch_time") / 86400)
+    days = [r["day"] for r in pts.select(day.alias("day")).distinct().orderBy("day").collect()]
+    for number in days:
+        of_day = pts.where((F.col("batch_time") >= F.timestamp_seconds(F.lit(number * 86400)))
+                           & (F.col("batch_time") < F.timestamp_seconds(F.lit((number + 1) * 86400))))
+        settled, centers, weights = _train_day(of_day, centers, weights, decay)
+        models = reduce(DataFrame.unionByName, settled)
+        (models.select("batch_time", F.posexplode(F.arrays_zip("centers", "weights")).alias("cluster", "_m"))
+         .select("batch_time", "cluster", F.col("_m.centers").alias("center"), F.col("_m.weights").alias("weight"))
+         .coalesce(1).write.mode("errorifexists").parquet(f"{out_path}/day-{number}"))
+    if not days:
         return spark.createDataFrame([], MODEL_SCHEMA)
-    return spark.read.parquet(f"{out_path}/chunk=*")
+    return spark.read.schema(MODEL_SCHEMA).parquet(*[f"{out_path}/day-{number}" for number in days])
 
 
 def model_at(times: DataFrame, versions: DataFrame) -> DataFrame:
@@ -199,18 +214,19 @@ def kmeans_predict(test: DataFrame, models: DataFrame, init_centers: list[list[f
     ``test`` holds ``seq, batch_time, label, features``.  Returns ``seq,
     batch_time, label, cluster`` with the label truncated to an integer.
     """
-    dim = len(init_centers[0])
+    if not len(init_centers):
+        return test.sparkSession.createDataFrame([], "seq long, batch_time timestamp, label int, cluster int")
+    k, dim = len(init_centers), len(init_centers[0])
     versions = models.groupBy("batch_time").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("cluster", "center"))), lambda s: s["center"])
         .alias("centers"))
     mapping = model_at(test, versions)
-    init = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in init_centers])
     pts = test.where(F.size("features") == dim)
     joined = (pts.join(mapping, "batch_time", "left")
               .join(versions.withColumnRenamed("batch_time", "version"), "version", "left"))
-    joined = joined.withColumn("centers", F.coalesce(F.col("centers"), init))
+    joined = joined.withColumn("centers", F.coalesce(F.col("centers"), _center_literal(init_centers)))
     return joined.select("seq", "batch_time", F.col("label").cast("int").alias("label"),
-                         _distance_struct(F.col("features"), "centers", dim).cast("int").alias("cluster"))
+                         _nearest_center(F.col("features"), F.col("centers"), k, dim).alias("cluster"))
 
 
 # --- regression ----------------------------------------------------------------

@@ -67,8 +67,6 @@ def kmeans_sink(root: str, init_centers: list[list[float]] | None = None, k: int
         previous = ledger.latest("init", "key", schema="key int, centers array<array<double>>").collect()
         if not previous or [list(c) for c in previous[0]["centers"]] != init:
             lo = 0
-            ledger.land(spark.createDataFrame([(0, init)], "key int, centers array<array<double>>"),
-                        batch_id, "init")
         models = ledger.latest("models", ["batch_time", "cluster"], schema=M.MODEL_SCHEMA) if lo else None
         start_c, start_w = np.array(init, dtype=float), np.zeros(len(init))
         if models is not None:
@@ -88,6 +86,10 @@ def kmeans_sink(root: str, init_centers: list[list[float]] | None = None, k: int
         all_models = ledger.latest("models", ["batch_time", "cluster"], schema=M.MODEL_SCHEMA)
         test = recent.where((F.col("role") == "test") & (F.size("features") == dim))
         ledger.land(M.kmeans_predict(test, all_models, init), batch_id, "predictions")
+        if lo == 0:
+            # Last, so that a replay after a crash trains from the start again.
+            ledger.land(spark.createDataFrame([(0, init)], "key int, centers array<array<double>>"),
+                        batch_id, "init")
     return handle
 
 
