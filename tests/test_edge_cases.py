@@ -258,16 +258,19 @@ def test_pruned_top_k_equals_full_ranking(spark):
 
 
 @pytest.mark.parametrize("query, want", [
-    ("select agent, count(*) as total from requests group by agent",
-     "select batch_time, agent, count(*) as total from requests group by batch_time, agent"),
-    ("SELECT url FROM requests WHERE status = 500",
-     "select batch_time, url from requests WHERE status = 500"),
-    ("select status, count(*) n from requests where url <> 'error' group by status having count(*) > 1;",
-     "select batch_time, status, count(*) n from requests where url <> 'error' group by batch_time, status having count(*) > 1"),
+    ("select url, count(*) as n from requests group by url order by n desc, url limit 1", [(1, "/a", 2), (2, "/c", 1)]),
+    ("select distinct agent from requests", [(1, "x"), (1, "y"), (2, "x")]),
+    ("select count(*) as n from requests where status = 404;", [(1, 2), (2, 0)]),
+    ("select url, row_number() over (order by url desc) as r from requests where agent = 'x'",
+     [(1, "/a", 1), (2, "/c", 2), (2, "/d", 1)]),
+    ("with m as (select max(status) as s from requests) select s from m", [(1, 404), (2, 200)]),
 ])
-def test_per_batch_sql(query, want):
-    from tidewater.plans.logs import per_batch_sql
-    assert per_batch_sql(query) == want
+def test_sql_sees_one_batch_only(spark, query, want):
+    """Made-up requests of two batches."""
+    from tidewater.operators.batch_sql import run_per_batch
+    rows = spark.createDataFrame([(1, "/a", 200, "x"), (1, "/a", 404, "y"), (1, "/b", 404, "y"), (2, "/c", 200, "x"),
+                                  (2, "/d", 200, "x")], "batch_time int, url string, status int, agent string")
+    assert sorted(tuple(r) for r in run_per_batch(rows, query).collect()) == want
 
 
 def test_requests_sql_runs_per_batch(spark, small_dir):

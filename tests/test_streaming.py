@@ -95,6 +95,40 @@ def test_session_tracker_joins_sessions_bridged_by_a_late_click(spark, tmp_path)
     assert got == [("", 1, ["/n"]), ("a", 3, ["/x", "/y", "/z"])]
 
 
+def test_session_tracker_equals_batch_with_shuffled_and_repeated_lines(spark, small_dir, tmp_path):
+    from tidewater.operators.logs import click_rows
+    from tidewater.streaming import sessions as ST
+    lines = read_table(spark, small_dir, "access_lines", ["seq", "arrival_ts", "value"])
+    # Any order of arrival, and a tenth of the lines delivered again in the last file.
+    lines = lines.withColumn("_p", F.abs(F.hash("seq")) % 5)
+    lines = lines.unionByName(lines.where("seq % 10 = 0").withColumn("_p", F.lit(5)))
+    base = str(tmp_path)
+    os.makedirs(f"{base}/in")
+    for parts in (range(0, 3), range(3, 6)):
+        _land(lines, base, parts)
+        ST.session_tracker_stream(click_rows(SS.line_stream(spark, f"{base}/in", 2)), f"{base}/out", f"{base}/ckpt")
+    got = Counter(spark_rows(ST.read_results(spark, f"{base}/out"))[1])
+    assert got == Counter(spark_rows(logs.session_snapshot(spark, small_dir))[1])
+
+
+def test_a_second_whose_result_becomes_empty_loses_its_old_rows(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.land(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 1, "t")
+    ledger.land(spark.createDataFrame([], "k int, v string"), 2, "t")
+    ledger.land(spark.createDataFrame([(1,)], "k int"), 2, "t__keys")
+    assert [tuple(r) for r in ledger.latest("t", "k").collect()] == [(2, "b")]
+    ledger.compact("t", "k", 2)
+    assert [tuple(r) for r in ledger.latest("t", "k").collect()] == [(2, "b")]
+
+
+def test_landed_rows_are_read_by_the_hour(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.land_rows(spark.range(0, 36000, 600).select(F.timestamp_seconds("id").alias("batch_time")), 0)
+    some = ledger.rows_between(7200, 7800)
+    assert some.count() == 2
+    assert "hour" in some._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_ledger_compaction_keeps_the_newest_rows(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
     rows = lambda *r: spark.createDataFrame(list(r), "k int, v string")

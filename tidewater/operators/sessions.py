@@ -97,6 +97,14 @@ def session_spans(clicks: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
         F.max("batch_time").alias("last_seen"), F.sum("hits").cast("long").alias("session_length"))
 
 
+def session_pages(clicks: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """The distinct urls of every session: ``ip, session_start, url``."""
+    seconds = session_seconds(clicks, gap).select("ip", "batch_time", "session_start").alias("s")
+    seen = clicks.select("ip", "batch_time", "url").distinct().alias("c")
+    return (seen.join(seconds, _on("c", "s", "batch_time"))
+            .select(F.col("s.ip").alias("ip"), "session_start", "url").distinct())
+
+
 def session_first_url(clicks: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """Per session: ``ip, session_start, url`` of its first click.
 

@@ -8,7 +8,6 @@ a span (two numbers) where a job needs them.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from tidewater.operators import health as H
 from tidewater.operators import logs as O
 from tidewater.operators import sessions as S
 from tidewater.operators import windows as W
+from tidewater.operators.batch_sql import run_per_batch
 from tidewater.operators.sinks import write_quarantine
 from tidewater.sources.tables import access_lines
 
@@ -368,33 +368,28 @@ def sessions_sql(spark: SparkSession, data_dir: str, query: str = "select * from
 
 def requests_sql(spark: SparkSession, data_dir: str,
                  query: str = "select agent, count(*) as total from requests group by agent") -> DataFrame:
-    """Run a per-batch SQL query over view ``requests`` for every one-second batch.
-
-    The query is written for a single batch.  Running it once per batch would
-    be one job per second of data, so the view holds all batches and the
-    query runs once per batch by grouping: ``group by`` clauses gain
-    ``batch_time``, and ``batch_time`` is prepended to the output.
-    """
+    """Run a SQL query over view ``requests`` on every one-second batch alone."""
     rec = request_records(spark, data_dir).select("batch_time", "url", "status", "agent")
-    rec.createOrReplaceTempView("requests")
-    return spark.sql(per_batch_sql(query))
-
-
-def per_batch_sql(query: str) -> str:
-    """Rewrite a one-batch query over ``requests`` to run for every batch at once.
-
-    Supports ``select <exprs> from requests [where ...] [group by <keys>
-    [having ...]]``: ``batch_time`` is added to the select list and, when the
-    query groups, to the grouping keys, so each batch is aggregated on its own.
-    """
-    m = re.fullmatch(r"\s*select\s+(?P<sel>.+?)\s+from\s+requests\b(?P<mid>(\s+where\s+.+?)?)"
-                     r"(\s+group\s+by\s+(?P<keys>.+?))?\s*;?\s*", query, flags=re.I | re.S)
-    if not m:
-        raise ValueError("per-batch SQL must have the form select ... from requests [where ...] [group by ...]")
-    text = f"select batch_time, {m['sel']} from requests{m['mid']}"
-    if m["keys"]:
-        text += f" group by batch_time, {m['keys']}"
-    return text
+    return run_per_batch(rec, query)
+
+
+def url_sessions_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions see each number of distinct urls: ``distinct_urls, sessions``."""
+    clicks = _clicks(spark, data_dir)
+    return (S.session_pages(clicks).groupBy("ip", "session_start").agg(F.count(F.lit(1)).alias("distinct_urls"))
+            .groupBy("distinct_urls").agg(F.count(F.lit(1)).alias("sessions")))
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing pages: requests, number of linking pages and the one most requests came from."""
+    log = access_log_table(spark, data_dir).where("is_valid")
+    missing = (log.where(L.status_code(F.col("status")) == 404)
+               .select(L.lenient_url(F.col("is_valid"), F.col("request")).alias("url"), "referer"))
+    per_referer = missing.groupBy("url", "referer").agg(F.count(F.lit(1)).alias("n"))
+    known = ~F.col("referer").isin("-", "")
+    return per_referer.groupBy("url").agg(
+        F.sum("n").alias("hits"), F.count_if(known).alias("linking_pages"),
+        F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "referer")))["referer"].alias("top_referer"))
 
 
 def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from tidewater.functions import logs as L
 from tidewater.operators import health as H
 from tidewater.operators import logs as O
 from tidewater.operators import windows as W
+from tidewater.operators.batch_sql import REPORTS, run_per_batch, run_reports
 from tidewater.streaming.ledger import Ledger
 
 # Every this many micro-batches, published results are compacted so that
@@ -29,8 +30,14 @@ from tidewater.streaming.ledger import Ledger
 COMPACT_EVERY = 50
 
 
-def run_available(writer) -> StreamingQuery:
-    """Start a query that processes everything available, however long that takes, then stops."""
+def run_stream(writer, trigger: str | None = None) -> StreamingQuery:
+    """Start a query; without ``trigger`` it processes everything available and stops.
+
+    With a ``trigger`` such as ``"1 second"`` the query goes on looking for new
+    input at that interval and is returned running.
+    """
+    if trigger is not None:
+        return writer.trigger(processingTime=trigger).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -59,14 +66,13 @@ def tick_sink(root: str, compute: Callable[[DataFrame, int, int], DataFrame],
         if span is None:
             return
         before = marked_span(ledger, below=batch_id)
-        ledger.land(batch, batch_id, "rows")
+        ledger.land_rows(batch, batch_id)
         mark(ledger, batch_id, span)
         lo, hi = span
         last = hi if before is None else max(before[1], hi)
         a = lo if before is None else min(lo, before[1] + 1)
         b = min(hi + size - 1, last)
-        rows = ledger.read("rows").drop("batch").where(
-            F.unix_seconds("batch_time").between(a - size + 1, b))
+        rows = ledger.rows_between(a - size + 1, b).drop("batch")
         ledger.land(compute(rows, a, b), batch_id, "ticks")
         if batch_id and batch_id % COMPACT_EVERY == 0:
             ledger.compact("ticks", key, batch_id)
@@ -105,11 +111,12 @@ def second_sink(root: str, compute: Callable[[DataFrame, int, int], DataFrame]):
         span = _span(batch)
         if span is None:
             return
-        ledger.land(batch, batch_id, "rows")
+        ledger.land_rows(batch, batch_id)
         lo, hi = span
-        rows = ledger.read("rows").drop("batch").where(
-            F.unix_seconds("batch_time").between(lo, hi))
+        rows = ledger.rows_between(lo, hi).drop("batch")
         ledger.land(compute(rows, lo, hi), batch_id, "ticks")
+        # A second whose new result is empty must lose its old rows.
+        ledger.land(rows.select("batch_time").distinct(), batch_id, "ticks__keys")
         if batch_id and batch_id % COMPACT_EVERY == 0:
             ledger.compact("ticks", "batch_time", batch_id)
     return handle
@@ -157,18 +164,18 @@ def _top_urls(rows: DataFrame, a: int, b: int) -> DataFrame:
     return top.where(F.unix_seconds("window_end") >= a)
 
 
-def sliding_url_counts_stream(lines: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def sliding_url_counts_stream(lines: DataFrame, root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Stream: per-tick url counts over the last 300 s, kept in ``root``."""
-    return run_available(strict_url_rows(lines).writeStream
-                         .option("checkpointLocation", checkpoint)
-                         .foreachBatch(tick_sink(root, _url_counts)))
+    return run_stream(strict_url_rows(lines).writeStream
+                      .option("checkpointLocation", checkpoint)
+                      .foreachBatch(tick_sink(root, _url_counts)), trigger)
 
 
-def top_urls_stream(lines: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def top_urls_stream(lines: DataFrame, root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Stream: the ten most requested urls of the last five minutes, every tick."""
-    return run_available(strict_url_rows(lines).writeStream
-                         .option("checkpointLocation", checkpoint)
-                         .foreachBatch(tick_sink(root, _top_urls)))
+    return run_stream(strict_url_rows(lines).writeStream
+                      .option("checkpointLocation", checkpoint)
+                      .foreachBatch(tick_sink(root, _top_urls)), trigger)
 
 
 def read_ticks(spark: SparkSession, root: str, key: str = "window_end") -> DataFrame:
@@ -181,11 +188,11 @@ def _alarm(rows: DataFrame, a: int, b: int) -> DataFrame:
     return H.error_alarm(totals)
 
 
-def error_alarm_stream(lines: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def error_alarm_stream(lines: DataFrame, root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Stream: per-tick alarm verdict over the last five minutes of arrivals."""
-    return run_available(status_class_rows(lines).writeStream
-                         .option("checkpointLocation", checkpoint)
-                         .foreachBatch(tick_sink(root, _alarm)))
+    return run_stream(status_class_rows(lines).writeStream
+                      .option("checkpointLocation", checkpoint)
+                      .foreachBatch(tick_sink(root, _alarm)), trigger)
 
 
 def read_alarm(spark: SparkSession, root: str) -> DataFrame:
@@ -216,29 +223,36 @@ def request_record_rows(lines: DataFrame) -> DataFrame:
 
 
 def requests_sql_stream(lines: DataFrame, root: str, checkpoint: str,
-                        query: str = "select agent, count(*) as total from requests group by agent"
-                        ) -> StreamingQuery:
+                        query: str = "select agent, count(*) as total from requests group by agent",
+                        trigger: str | None = None) -> StreamingQuery:
     """Stream: each one-second batch as view ``requests``, with ``query`` run per batch.
 
     A second may arrive over several micro-batches, so its query is rerun
     over all landed rows of that second; the newest result wins.
     """
-    from tidewater.plans.logs import per_batch_sql
+    def compute(rows: DataFrame, lo: int, hi: int) -> DataFrame:
+        return run_per_batch(rows.dropDuplicates(["seq"]).drop("seq"), query)
+
+    return run_stream(request_record_rows(lines).writeStream
+                      .option("checkpointLocation", checkpoint)
+                      .foreachBatch(second_sink(root, compute)), trigger)
+
 
+def requests_reports_stream(lines: DataFrame, root: str, checkpoint: str,
+                            reports: dict[str, str] = REPORTS, trigger: str | None = None) -> StreamingQuery:
+    """Stream: named SQL reports on each one-second batch, kept as ``batch_time, report, item, value``."""
     def compute(rows: DataFrame, lo: int, hi: int) -> DataFrame:
-        uniq = rows.dropDuplicates(["seq"]).drop("seq")
-        uniq.createOrReplaceTempView("requests")
-        return rows.sparkSession.sql(per_batch_sql(query))
+        return run_reports(rows.dropDuplicates(["seq"]).drop("seq"), reports)
 
-    return run_available(request_record_rows(lines).writeStream
-                         .option("checkpointLocation", checkpoint)
-                         .foreachBatch(second_sink(root, compute)))
+    return run_stream(request_record_rows(lines).writeStream
+                      .option("checkpointLocation", checkpoint)
+                      .foreachBatch(second_sink(root, compute)), trigger)
 
 
 # --- hourly counts in complete mode ------------------------------------------------------
 
 def hourly_status_stream(lines: DataFrame, root: str, checkpoint: str,
-                         dedupe: bool = False) -> StreamingQuery:
+                         dedupe: bool = False, trigger: str | None = None) -> StreamingQuery:
     """Stream: status counts per event-time hour, the whole table every trigger.
 
     No watermark: every hour stays open, so a line however late revises its
@@ -257,8 +271,8 @@ def hourly_status_stream(lines: DataFrame, root: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         Ledger(batch.sparkSession, root).land(batch, batch_id, "snapshots")
 
-    return run_available(agg.writeStream.outputMode("complete")
-                         .option("checkpointLocation", checkpoint).foreachBatch(handle))
+    return run_stream(agg.writeStream.outputMode("complete")
+                      .option("checkpointLocation", checkpoint).foreachBatch(handle), trigger)
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -268,12 +282,12 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return df.where(F.col("batch") == newest).drop("batch")
 
 
-def word_count_stream(lines: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def word_count_stream(lines: DataFrame, root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Stream: complete word counts of book lines, re-emitted every trigger."""
     from tidewater.plans.text import count_words, words_of
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         Ledger(batch.sparkSession, root).land(batch, batch_id, "snapshots")
 
-    return run_available(count_words(words_of(lines)).writeStream.outputMode("complete")
-                         .option("checkpointLocation", checkpoint).foreachBatch(handle))
+    return run_stream(count_words(words_of(lines)).writeStream.outputMode("complete")
+                      .option("checkpointLocation", checkpoint).foreachBatch(handle), trigger)

@@ -27,15 +27,29 @@ class Ledger:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def land(self, df: DataFrame, batch_id: int, name: str) -> bool:
+    def land(self, df: DataFrame, batch_id: int, name: str, partition_by: tuple[str, ...] = ()) -> bool:
         """Publish ``df`` as version ``batch_id`` of table ``name`` unless it exists."""
         final = f"{self.path(name)}/batch={batch_id:012d}"
         if path_exists(self.spark, final):
             return False
         tmp = fresh_path(self.root, f"{name}-{batch_id}")
-        df.write.mode("errorifexists").parquet(tmp)
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(tmp)
         return publish(self.spark, tmp, final)
 
+    def land_rows(self, df: DataFrame, batch_id: int) -> bool:
+        """Land input rows in folders by the hour of their ``batch_time``."""
+        return self.land(df.withColumn("hour", F.floor(F.unix_seconds("batch_time") / 3600)), batch_id, "rows",
+                         partition_by=("hour",))
+
+    def rows_between(self, lo: int, hi: int | None = None) -> DataFrame:
+        """Landed rows of the seconds lo..hi, read from the folders of their hours only."""
+        second, rows = F.unix_seconds("batch_time"), self.read("rows")
+        rows = rows.where((F.col("hour") >= lo // 3600) & (second >= lo))
+        if hi is not None:
+            rows = rows.where((F.col("hour") <= hi // 3600) & (second <= hi))
+        return rows.drop("hour")
+
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
@@ -65,14 +79,29 @@ class Ledger:
         base = self.read(f"{name}__base").where(F.col("batch") == base_id)
         return base.unionByName(df.where(F.col("batch") > base_id))
 
+    def _newest(self, name: str, keys: list[str], df: DataFrame) -> DataFrame:
+        """Newest version of each key, from its rows and from the keys known to be recomputed."""
+        versions = df.select(*keys, "batch")
+        if self.exists(f"{name}__keys"):
+            done, base_id = self.read(f"{name}__keys").select(*keys, "batch"), self._base(name)
+            versions = versions.unionByName(done if base_id is None else done.where(F.col("batch") > base_id))
+        return versions.groupBy(*keys).agg(F.max("batch").alias("batch"))
+
     def latest(self, name: str, key: str | list[str], where: Column | None = None,
-               schema: str | None = None) -> DataFrame:
-        """Rows of the newest version holding each key (all rows of that version)."""
+               schema: str | None = None, below: int | None = None) -> DataFrame:
+        """Rows of the newest version holding each key (all rows of that version).
+
+        A version whose keys are landed as ``<name>__keys`` also replaces the
+        rows of keys for which it has none.  ``below`` leaves out the versions
+        from that batch on.
+        """
         keys = [key] if isinstance(key, str) else key
         df = self._current(name, schema)
         if where is not None:
             df = df.where(where)
-        newest = df.groupBy(*keys).agg(F.max("batch").alias("batch"))
+        if below is not None:
+            df = df.where(F.col("batch") < below)
+        newest = self._newest(name, keys, df)
         return df.join(newest, [*keys, "batch"]).drop("batch")
 
     def compact(self, name: str, key: str | list[str], batch_id: int) -> bool:
@@ -83,7 +112,7 @@ class Ledger:
         """
         keys = [key] if isinstance(key, str) else key
         df = self._current(name, None)
-        newest = df.groupBy(*keys).agg(F.max("batch").alias("_newest"))
+        newest = self._newest(name, keys, df).withColumnRenamed("batch", "_newest")
         rows = (df.join(newest, keys).where(F.col("batch") == F.col("_newest"))
                 .drop("_newest", "batch"))
         final = f"{self.path(name + '__base')}/batch={batch_id:012d}"

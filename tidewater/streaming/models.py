@@ -19,7 +19,7 @@ from tidewater.config import work_dir
 from tidewater.functions.vectors import parse_labeled, parse_vector
 from tidewater.operators import ml as M
 from tidewater.operators.windows import tick_bounds
-from tidewater.streaming.jobs import run_available
+from tidewater.streaming.jobs import run_stream
 from tidewater.streaming.ledger import Ledger
 
 
@@ -57,10 +57,9 @@ def kmeans_sink(root: str, init_centers: list[list[float]] | None = None, k: int
         span = tick_bounds(batch.select("batch_time"))
         if span is None:
             return
-        ledger.land(batch, batch_id, "rows")
-        landed = ledger.read("rows").drop("batch")
+        ledger.land_rows(batch, batch_id)
         init = init_centers or _first_points(
-            landed.where((F.col("role") == "train") & (F.size("features") == dim)).dropDuplicates(["seq"]), k)
+            ledger.read("rows").where((F.col("role") == "train") & (F.size("features") == dim)).dropDuplicates(["seq"]), k)
         if len(init) < k:
             return
         lo = span[0]
@@ -78,7 +77,7 @@ def kmeans_sink(root: str, init_centers: list[list[float]] | None = None, k: int
                 start_w = np.array([r["weight"] for r in got], dtype=float)
         # Copies of a row share its second, so filtering before de-duplication
         # keeps the scan to the seconds that can change.
-        recent = landed.where(F.unix_seconds("batch_time") >= lo).dropDuplicates(["seq"])
+        recent = ledger.rows_between(lo).drop("batch").dropDuplicates(["seq"])
         train = recent.where((F.col("role") == "train") & (F.size("features") == dim))
         fresh = M.kmeans_train(train.select("batch_time", "features"),
                                start_c.tolist(), work_dir(spark, "kmeans-stream"), init_weights=start_w)
@@ -101,10 +100,9 @@ def regression_sink(root: str):
         span = tick_bounds(batch.select("batch_time"))
         if span is None:
             return
-        ledger.land(batch, batch_id, "rows")
+        ledger.land_rows(batch, batch_id)
         lo = span[0]
-        rows = (ledger.read("rows").drop("batch").where(F.unix_seconds("batch_time") >= lo)
-                .dropDuplicates(["seq"]))
+        rows = ledger.rows_between(lo).drop("batch").dropDuplicates(["seq"])
         models = ledger.latest("models", "batch_time",
                                schema="batch_time timestamp, weight double, intercept double")
         before = models.where(F.unix_seconds("batch_time") < lo)
@@ -119,18 +117,18 @@ def regression_sink(root: str):
     return handle
 
 
-def kmeans_stream(lines: DataFrame, root: str, checkpoint: str, init_centers=None):
+def kmeans_stream(lines: DataFrame, root: str, checkpoint: str, init_centers=None, trigger: str | None = None):
     """Stream: train five centres per second and assign test points to them."""
-    return run_available(point_rows(lines, "vector").writeStream
-                         .option("checkpointLocation", checkpoint)
-                         .foreachBatch(kmeans_sink(root, init_centers)))
+    return run_stream(point_rows(lines, "vector").writeStream
+                      .option("checkpointLocation", checkpoint)
+                      .foreachBatch(kmeans_sink(root, init_centers)), trigger)
 
 
-def regression_stream(lines: DataFrame, root: str, checkpoint: str):
+def regression_stream(lines: DataFrame, root: str, checkpoint: str, trigger: str | None = None):
     """Stream: warm-started SGD per second and scores of the test points."""
-    return run_available(point_rows(lines, "labeled").writeStream
-                         .option("checkpointLocation", checkpoint)
-                         .foreachBatch(regression_sink(root)))
+    return run_stream(point_rows(lines, "labeled").writeStream
+                      .option("checkpointLocation", checkpoint)
+                      .foreachBatch(regression_sink(root)), trigger)
 
 
 def read_predictions(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tidewater.functions.text import utf16_length
 from tidewater.operators import windows as W
 from tidewater.operators.sinks import archive_batches, path_exists
 from tidewater.plans.posts import preview
-from tidewater.streaming.jobs import run_available, second_sink
+from tidewater.streaming.jobs import run_stream, second_sink
 from tidewater.streaming.ledger import Ledger
 
 POST_ROWS = "post_id bigint, batch_time timestamp, text string"
@@ -30,12 +30,12 @@ def post_rows(posts: DataFrame) -> DataFrame:
                         "text")
 
 
-def preview_stream(posts: DataFrame, root: str, checkpoint: str, n: int = 10):
+def preview_stream(posts: DataFrame, root: str, checkpoint: str, n: int = 10, trigger: str | None = None):
     """Stream: the first n posts by post_id of every one-second batch."""
     def compute(rows: DataFrame, lo: int, hi: int) -> DataFrame:
         return preview(rows.dropDuplicates(["post_id"]), n)
-    return run_available(post_rows(posts).writeStream.option("checkpointLocation", checkpoint)
-                         .foreachBatch(second_sink(root, compute)))
+    return run_stream(post_rows(posts).writeStream.option("checkpointLocation", checkpoint)
+                      .foreachBatch(second_sink(root, compute)), trigger)
 
 
 def _update_totals(ledger: Ledger, batch: DataFrame, batch_id: int) -> tuple[int, int] | None:
@@ -47,10 +47,8 @@ def _update_totals(ledger: Ledger, batch: DataFrame, batch_id: int) -> tuple[int
     if span is None:
         return None
     lo, hi = span
-    ledger.land(batch, batch_id, "rows")
-    touched = (ledger.read("rows").drop("batch")
-               .where(F.unix_seconds("batch_time").between(lo, hi))
-               .dropDuplicates(["post_id"]))
+    ledger.land_rows(batch, batch_id)
+    touched = ledger.rows_between(lo, hi).drop("batch").dropDuplicates(["post_id"])
     ledger.land(touched.groupBy("batch_time").agg(
         F.count(F.lit(1)).alias("n"), F.sum(utf16_length(F.col("text"))).alias("chars")),
         batch_id, "stats")
@@ -67,26 +65,26 @@ def _update_totals(ledger: Ledger, batch: DataFrame, batch_id: int) -> tuple[int
     return span
 
 
-def length_stream(posts: DataFrame, root: str, checkpoint: str):
+def length_stream(posts: DataFrame, root: str, checkpoint: str, trigger: str | None = None):
     """Stream: posts, characters (UTF-16 units) and truncated mean so far, per second."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         _update_totals(Ledger(batch.sparkSession, root), batch, batch_id)
-    return run_available(post_rows(posts).writeStream.option("checkpointLocation", checkpoint)
-                         .foreachBatch(handle))
+    return run_stream(post_rows(posts).writeStream.option("checkpointLocation", checkpoint)
+                      .foreachBatch(handle), trigger)
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     return Ledger(spark, root).latest("totals", "batch_time", schema=TOTALS)
 
 
-def archive_stream(posts: DataFrame, root: str, checkpoint: str, limit: int = 1000):
+def archive_stream(posts: DataFrame, root: str, checkpoint: str, limit: int = 1000, trigger: str | None = None):
     """Stream: archive each second of posts as ``Tweets_<ms>`` until more than ``limit`` are saved.
 
     Seconds are taken in time order; the second that takes the total past
     the limit is archived whole, and nothing after it.  Each second must
     arrive within one micro-batch (files cut at second boundaries).  Once
-    the limit is passed a ``_limit_reached`` marker is published and later
-    batches are ignored; a replayed batch finds its folders in place.
+    the limit is passed a ``limit_reached`` marker is published and the query
+    is stopped; a replayed batch finds its folders in place.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -100,15 +98,19 @@ def archive_stream(posts: DataFrame, root: str, checkpoint: str, limit: int = 10
         stats = ledger.latest("stats", "batch_time", schema=STATS)
         tot = totals.join(stats, "batch_time")
         cut = tot.where(F.col("total_posts") > limit).agg(F.min("batch_time")).first()[0]
-        mine = ledger.read("rows").where(F.col("batch") == batch_id).drop("batch").dropDuplicates(["post_id"])
+        mine = ledger.rows_between(*span).where(F.col("batch") == batch_id).drop("batch").dropDuplicates(["post_id"])
         if cut is not None:
             mine = mine.where(F.col("batch_time") <= F.lit(cut))
         archive_batches(mine, ledger.path("archive"))
         ledger.land(mine.select("post_id", "batch_time", "text"), batch_id, "kept")
         if cut is not None:
             ledger.land(spark.createDataFrame([(cut,)], "cut timestamp"), 0, "limit_reached")
-    return run_available(post_rows(posts).writeStream.option("checkpointLocation", checkpoint)
-                         .foreachBatch(handle))
+    query = (post_rows(posts).writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+             .trigger(**({"processingTime": trigger} if trigger else {"availableNow": True})).start())
+    while not query.awaitTermination(1):
+        if path_exists(posts.sparkSession, f"{root.rstrip('/')}/limit_reached"):
+            query.stop()
+    return query
 
 
 def read_kept(spark: SparkSession, root: str) -> DataFrame:
