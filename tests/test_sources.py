@@ -27,7 +27,7 @@ def test_segment_source_reads_each_seq_once_across_a_restart(spark, tmp_path):
     _segment(f"{folder}/000001~edge01.log", [(3, base + 5, "not a log line")])
 
     def run():
-        J.run_available(segment_line_stream(spark, folder).writeStream.option("checkpointLocation", ckpt)
+        J.run_stream(segment_line_stream(spark, folder).writeStream.option("checkpointLocation", ckpt)
                         .foreachBatch(J.append_sink(root)))
     run()
     _segment(f"{folder}/000002~edge00.log", [(4, base + 2_000_000, LINE.format(i=4, s=3))])
@@ -46,7 +46,7 @@ def test_text_folder_stream_keeps_file_names(spark, tmp_path):
         fh.write("a line\nsecond\r\n")
 
     def run():
-        J.run_available(SS.text_dir_stream(spark, folder).writeStream.option("checkpointLocation", ckpt)
+        J.run_stream(SS.text_dir_stream(spark, folder).writeStream.option("checkpointLocation", ckpt)
                         .foreachBatch(J.append_sink(root)))
     run()
     os.makedirs(f"{folder}/edge01")
