@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.windows import (BLOCK_SECONDS, WINDOW_SECONDS, dense_ticks,
+from tidewater.operators.windows import (BLOCK_SECONDS, WINDOW_SECONDS, dense_ticks, keyed_running,
                                          running_sums, sliding_intervals, tick_bounds)
 
 # Alarm settings: more than MIN_VOLUME successes plus failures, and failures
@@ -78,21 +78,45 @@ def error_alarm(totals: DataFrame, min_volume: int = MIN_VOLUME,
                          verdict.alias("verdict"))
 
 
-def alarm_episodes(alarm: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive alarm ticks.
+def verdict_runs(alarm: DataFrame, verdict: str) -> DataFrame:
+    """Maximal runs of consecutive ticks with ``verdict``: ``first_tick, last_tick, ticks, peak_failure``.
 
-    A tick starts an episode when the tick one second earlier is not an
-    alarm (an equi-join on the previous second); a running count of starts
-    numbers the episodes, and each is then one group.
+    A tick starts a run when the tick one second earlier has another verdict
+    (an equi-join on the previous second); a running count of starts numbers
+    the runs, and each is then one group.
     """
-    a = alarm.where(F.col("verdict") == "alarm").select(
+    a = alarm.where(F.col("verdict") == verdict).select(
         F.unix_seconds("window_end").alias("t"), "window_end", "failure")
-    prev = a.select((F.col("t") + 1).alias("t"), F.lit(True).alias("prev_alarm"))
+    prev = a.select((F.col("t") + 1).alias("t"), F.lit(True).alias("goes_on"))
     flagged = a.join(prev, "t", "left").select(
         "t", "window_end", "failure",
-        F.when(F.col("prev_alarm").isNull(), 1).otherwise(0).alias("starts"))
-    numbered = running_sums(flagged, "window_end", ["starts"], prefix="episode_")
-    return (numbered.groupBy("episode_starts")
+        F.when(F.col("goes_on").isNull(), 1).otherwise(0).alias("starts"))
+    numbered = running_sums(flagged, "window_end", ["starts"], prefix="run_")
+    return (numbered.groupBy("run_starts")
             .agg(F.min("window_end").alias("first_tick"), F.max("window_end").alias("last_tick"),
                  F.count(F.lit(1)).alias("ticks"), F.max("failure").cast("long").alias("peak_failure"))
             .select("first_tick", "last_tick", "ticks", "peak_failure"))
+
+
+def alarm_episodes(alarm: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive alarm ticks."""
+    return verdict_runs(alarm, "alarm")
+
+
+def alarm_recovery(alarm: DataFrame, hold: int = WINDOW_SECONDS) -> DataFrame:
+    """When each alarm episode was over for good: ``first_tick, last_tick, recovered_at, recovery_s``.
+
+    ``recovered_at`` is the first tick after the episode from which the
+    verdict stays ok for ``hold`` ticks; null if that never happens.
+    """
+    episodes = alarm_episodes(alarm).select("first_tick", "last_tick", F.col("last_tick").alias("tick"))
+    calm = verdict_runs(alarm, "ok").where(F.col("ticks") >= hold).select(F.col("first_tick").alias("tick"), F.lit(True).alias("calm"))
+    # Seen backwards in time, the next calm start is the largest one passed so far.
+    back = (-F.unix_seconds("tick")).alias("back")
+    rows = episodes.unionByName(calm, allowMissingColumns=True).select(
+        "first_tick", "last_tick", F.timestamp_seconds(back).alias("turned"), F.when(F.col("calm"), back).alias("calm"))
+    found = keyed_running(rows, [], "turned", [("calm", "max", "next_calm", False)])
+    recovered = F.timestamp_seconds(-F.col("next_calm"))
+    return found.where("first_tick is not null").select(
+        "first_tick", "last_tick", recovered.alias("recovered_at"),
+        (F.unix_seconds(recovered) - F.unix_seconds("last_tick")).alias("recovery_s"))

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.config import materialize
+from tidewater.functions.logs import BAD_LINE
 from tidewater.operators import windows as W
+from tidewater.operators.journeys import funnel
+from tidewater.operators.logs import click_rows
 from tidewater.operators.windows import distinct_by
 from tidewater.sources.tables import read_table
 
 DAY = 86400
 LATENESS_LIMITS = (600, 3600, 21600, 86400)
+#: A product page, the cart, the checkout.
+PURCHASE_STEPS = ("/products/", "/api/v2/cart", "/checkout")
 
 
 def daily_peak_load(spark: SparkSession, data_dir: str, size: int = W.WINDOW_SECONDS) -> DataFrame:
@@ -54,3 +60,9 @@ def lateness_limit_losses(spark: SparkSession, data_dir: str, limits=LATENESS_LI
                           for limit in limits])
     return counts.select("n", F.inline(per_limit)).select(
         "limit_s", "lost", F.try_divide("lost", "n").alias("lost_share"))
+
+
+def checkout_funnel(spark: SparkSession, data_dir: str, prefixes=PURCHASE_STEPS) -> DataFrame:
+    """Sessions per day that get from a product page to the cart and on to checkout."""
+    clicks = click_rows(read_table(spark, data_dir, "edge_lines", ["seq", "arrival_ts", "value"]))
+    return funnel(materialize(clicks.where(F.col("ip") != BAD_LINE), "clicks").dropDuplicates(["ip", "batch_time", "seq"]), prefixes)

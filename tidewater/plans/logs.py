@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.config import materialize, work_dir
 from tidewater.functions import logs as L
 from tidewater.operators import health as H
+from tidewater.operators import journeys as J
 from tidewater.operators import logs as O
 from tidewater.operators import sessions as S
 from tidewater.operators import windows as W
@@ -184,6 +185,11 @@ def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.alarm_episodes(error_alarm(spark, data_dir))
 
 
+def alarm_recovery_time(spark: SparkSession, data_dir: str, hold: int = W.WINDOW_SECONDS) -> DataFrame:
+    """Seconds from the end of each alarm episode to ``hold`` seconds of ok verdicts in a row."""
+    return H.alarm_recovery(materialize(error_alarm(spark, data_dir), "verdicts"), hold)
+
+
 # --- per-batch and per-hour aggregates --------------------------------------
 
 def agent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,6 +398,12 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "referer")))["referer"].alias("top_referer"))
 
 
+def also_viewed_pages(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every page, the ``k`` pages most often seen in the same sessions."""
+    clicks = _clicks(spark, data_dir).where(F.col("ip") != L.BAD_LINE)    # null ips go too
+    return J.also_viewed(S.session_pages(clicks).where(F.col("url") != L.ERROR_URL), k)
+
+
 def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions start on each url."""
     firsts = S.session_first_url(_clicks(spark, data_dir))

@@ -9,6 +9,7 @@ from tidewater.config import work_dir
 from tidewater.functions.logs import batch_time
 from tidewater.functions.vectors import parse_labeled, parse_vector
 from tidewater.operators import ml as M
+from tidewater.operators.segments import segments
 from tidewater.operators.windows import distinct_by
 from tidewater.sources.tables import cluster_lines, regression_lines
 
@@ -84,6 +85,19 @@ def kmeans_cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("c") / F.col("n")).cast("double").alias("purity"))
 
 
+def customer_segments(spark: SparkSession, data_dir: str, k: int = M.K, profile_path: str | None = None) -> DataFrame:
+    """Customers in ``k`` segments of like income and age: ``seq, income, age, segment``.
+
+    Writes one row per segment with its size, mean income and mean age to
+    ``profile_path`` (a fresh folder under the shared checkpoint folder by
+    default).
+    """
+    both = feature_table(spark, data_dir).where(F.size("features") == 2)
+    points = both.select("seq", F.col("features")[0].alias("income"), F.col("features")[1].alias("age"))
+    finite = F.greatest(F.abs("income"), F.abs("age")) < float("inf")    # NaN is greater than any number
+    return segments(points.where(finite), ["income", "age"], k, profile_path or work_dir(spark, "segment-profiles"))
+
+
 def regression_points(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     lab = labeled_table(spark, data_dir).where((F.col("role") == role) & (F.size("features") == 1))
     return lab.select("seq", batch_time(F.col("arrival_ts")).alias("batch_time"), "label", "features")
