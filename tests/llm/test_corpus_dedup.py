@@ -20,9 +20,9 @@ def edited(text: str, places: range) -> str:
     return " ".join(words)
 
 
-def groups(texts: list) -> list[tuple]:
+def groups(texts: list, n: int) -> list[tuple]:
     words = [blank_words((t or "").translate(ASCII_LOWER)) for t in texts]
-    sets = [set(zip(w, w[1:])) if len(w) > 1 else {tuple(w)} if w else set() for w in words]
+    sets = [{tuple(w[k:k + n]) for k in range(max(len(w) - n, 0) + 1)} if w else set() for w in words]
     root = list(range(len(texts)))
     for _ in texts:
         for a in range(len(sets)):
@@ -32,13 +32,14 @@ def groups(texts: list) -> list[tuple]:
     return [(k, len(s), root[k], root[k] == k) for k, s in enumerate(sets)]
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("n", [2, 5])
+def test_groups_equal_brute_force(spark, n):
     base, other = prose(1, 200), prose(2, 120)
     # A chain whose ends are only linked through the middle, exact copies, and a family of single edits.
     texts = [edited(base, range(0, 7 * k, 7)) for k in range(12)] + [other] * 4 + [edited(other, range(k, k + 3)) for k in range(30)]
     texts += ODD + ODD + [prose(k, 60) for k in range(10, 30)]
-    got = near_duplicates.near_duplicates(documents(spark, texts))
-    assert sorted(tuple(r) for r in got.collect()) == groups(texts)
+    got = near_duplicates.near_duplicates(documents(spark, texts), words=n)
+    assert sorted(tuple(r) for r in got.collect()) == groups(texts, n)
 
 
 def test_one_of_each_keeps_columns_and_rows_without_id(spark):

@@ -32,7 +32,7 @@ from tidewater.llm.arrow_text import LOWER, blocks, mix, powers, text_buffer, wo
 from tidewater.llm.components import connected
 from tidewater.sources.tables import read_table
 
-SHINGLE_WORDS = 2
+SHINGLE_WORDS = 5
 #: Least similarity of linked texts, in percent of the union.
 PERCENT = 80
 #: 40 bands of 6 registers miss a pair of similarity 0.8 five times in a million.
@@ -255,7 +255,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: two-word shingles, similarity 0.8 or more."""
-    return near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]), words=2)
 
 
 ship_by_value(__name__)
