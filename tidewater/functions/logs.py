@@ -67,16 +67,18 @@ def parse_access_log(df: DataFrame, keep: list[str], value: str = "value") -> Da
     """
     # A one-row generator holds the match: filters on the fields cannot be
     # pushed beneath it, so they never carry a second copy of the regex.
+    # Only a match yields nine fields, unless the line holds the separator.
     matched = df.select(*keep, F.inline(F.array(F.struct(
-        is_valid_line(F.col(value)).alias("is_valid"), log_fields(F.col(value)).alias("_fields")))))
-    valid = F.col("is_valid")
+        F.when(F.instr(F.col(value), _SEP) > 0, is_valid_line(F.col(value))).alias("_matches"),
+        log_fields(F.col(value)).alias("_fields")))))
+    valid = F.coalesce(F.col("_matches"), F.size("_fields") == len(LOG_FIELDS), F.lit(False))
     cols = []
     for i, name in enumerate(LOG_FIELDS):
         field = F.get(F.col("_fields"), i)
         if name == "ip":
             field = F.nullif(field, F.lit(""))
         cols.append(F.when(valid, field).alias(name))
-    return matched.select(*keep, "is_valid", *cols)
+    return matched.select(*keep, valid.alias("is_valid"), *cols)
 
 
 def event_time(time_text: Column) -> Column:
