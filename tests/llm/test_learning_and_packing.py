@@ -40,6 +40,13 @@ def test_cotraining_finds_symbol_texts(spark):
     assert cotraining.quality_scores(docs, labels.limit(0)).count() == len(texts)
 
 
+def test_cotraining_finds_repeated_sentences(spark):
+    texts = [prose(k, 60) if k % 2 else " ".join([prose(k, 12)] * 5) for k in range(600)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(300)], "doc_id long, quality int")
+    got = {r.doc_id: r.kept for r in cotraining.quality_scores(documents(spark, texts), labels).collect()}
+    assert np.mean([got[k] == (k % 2) for k in range(300, 600)]) > 0.97
+
+
 def test_pieces_hold_the_tokens_of_the_reference_tokenizer(spark):
     from tokenizers import Tokenizer
 

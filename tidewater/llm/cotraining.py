@@ -1,7 +1,7 @@
 """Document quality by co-training of a text view and a metadata view.
 
-Two logistic classifiers see different sides of a document: one the
-characters of its text, one its source, language and length.  In every round
+Two logistic classifiers see different sides of a document: one its text, by
+characters, words and repetition, one its source, language and length.  In every round
 each hands its most confident judgements of unlabelled documents to the
 other as labels.  Both are then calibrated on labelled documents kept aside,
 and their log-odds, weighted by that calibration, add up to the score.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.config import ship_by_value
-from tidewater.llm.arrow_text import blocks, text_buffer
+from tidewater.llm.arrow_text import LOWER, blocks, mix, text_buffer, word_hashes, word_spans
 from tidewater.sources.tables import read_table
 
 #: Labelled and unlabelled documents that the classifiers are fitted on, at most.
@@ -31,13 +31,38 @@ HANDED_OVER = 200
 #: Least probability of a judgement that is handed over.
 CONFIDENT = 0.95
 META_BUCKETS = 64
+WORD_BUCKETS = 256
+#: Byte values, hashed words, and the two shares of ``repetition``.
+TEXT_WIDTH = 256 + WORD_BUCKETS + 2
+
+
+def repetition(hashes: np.ndarray, row: np.ndarray, n_rows: int) -> np.ndarray:
+    """Shares of each row's words that stand in a repeated window of three words, and that repeat an earlier word."""
+    words = np.maximum(np.bincount(row, minlength=n_rows), 1)
+    own = mix(row.astype(np.uint64) + np.uint64(1))      # equal words of two rows stay apart
+    _, first = np.unique(hashes ^ own, return_index=True)
+    again = np.ones(len(row), bool)
+    again[first] = False
+    inside = np.zeros(len(row), bool)
+    starts = np.flatnonzero(row[:-2] == row[2:])
+    windows = mix(mix(hashes[starts] ^ own[starts]) + hashes[starts + 1]) + hashes[starts + 2]
+    _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
+    for k in range(3):
+        inside[starts[times[which] > 1] + k] = True
+    return np.column_stack([np.bincount(row[x], minlength=n_rows) / words for x in (inside, again)])
 
 
 def text_view(texts: pa.Array) -> np.ndarray:
-    """Shares of every byte value in each text, on a root scale."""
+    """Shares of every byte value and hashed word in each text, on a root scale, and its ``repetition``."""
     data, offsets = text_buffer(texts)
+    n_rows = len(offsets) - 1
     counts = np.array([np.bincount(data[a:b], minlength=256) for a, b in zip(offsets, offsets[1:])]).reshape(-1, 256)
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+    starts, ends, first = word_spans(data, offsets)
+    hashes, row = word_hashes(LOWER[data], starts, ends), np.repeat(np.arange(n_rows), np.diff(first))
+    slots = row * WORD_BUCKETS + (hashes % np.uint64(WORD_BUCKETS)).astype(np.int64)
+    words = np.bincount(slots, minlength=n_rows * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
+    shares = [np.sqrt(c / np.maximum(c.sum(axis=1, keepdims=True), 1)) for c in (counts, words)]
+    return np.column_stack([*shares, repetition(hashes, row, n_rows)]).astype(np.float32)
 
 
 def meta_view(batch: pa.RecordBatch) -> np.ndarray:
@@ -118,7 +143,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality") -
         rows = docs.join(F.broadcast(ids), "doc_id").select("label", "text", "lang", "source").mapInArrow(
             _features, "label double, text array<float>, meta array<float>").toArrow()
         table = lambda c, width: np.array(rows.column(c).combine_chunks().flatten(), np.float32).reshape(-1, width)
-        return [table("text", 256), table("meta", META_BUCKETS + 1)], rows.column("label").to_numpy()
+        return [table("text", TEXT_WIDTH), table("meta", META_BUCKETS + 1)], rows.column("label").to_numpy()
 
     labelled, y = sample(draw(known))
     unlabelled, _ = sample(draw(docs.select("doc_id").join(known, "doc_id", "left_anti").distinct())
