@@ -40,3 +40,12 @@ def test_main_text_drops_what_repeats_on_a_site(spark):
     got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert all(got[k] == f"Title {k}\nOne & two {k} three\nFour {k}" for k in range(8))
     assert got[10] == "" and got[11] == "just text < more" and got[12].startswith("A\nB")
+
+
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    page = "<body><h1>Title {0}</h1><div>Story {0}</div><div class='ad'>Buy {1}</div><section>Our site</section>"
+    rows = [(k, "http://twice.example/x", page.format(1, k)) for k in range(2)]
+    rows += [(k, "http://often.example/x", page.format(max(k, 80), k)) for k in range(10, 110)]
+    got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got[0] == got[1] == "Title 1\nStory 1\nOur site"
+    assert all(got[k] == f"Title {max(k, 80)}\nStory {max(k, 80)}" for k in range(10, 110))

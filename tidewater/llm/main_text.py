@@ -3,7 +3,7 @@
 All pages of a host are merged into a tree of styles: a node is a chain of
 tags with their classes.  A node whose texts come back from page to page has
 little entropy to offer and is unimportant; one that says something new on
-every page is important.  What markup declares itself (``article``, ``nav``,
+every page is important.  Copies of a page count once.  What markup declares itself (``article``, ``nav``,
 ``class="ad"``) settles a node's importance where it speaks, also on hosts
 with few pages.  The unimportant branches of the host's tree are then cut
 from each page.
@@ -11,6 +11,7 @@ from each page.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 
@@ -87,28 +88,43 @@ def declared(style: str) -> str:
     return inside
 
 
+def content_key(found: list[tuple[str, str, str]]) -> int:
+    """Equal for pages that differ only in declared boilerplate, such as another advert."""
+    own = [x for x in found if x[1] != "boilerplate"] or found
+    return int.from_bytes(hashlib.blake2b(repr(own).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def _features(batches):
     for block in blocks(batches, "html"):
-        rows = [(host, style, text) for host, page in zip(block.column("host").to_pylist(), block.column("html").to_pylist())
-                for style, text in page_blocks(page or "")]
-        host, style, text = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_pydict({"host": pa.array(host, pa.string()), "style": pa.array(style, pa.string()),
-                                          "declared": pa.array(map(declared, style), pa.string()),
-                                          "text": pa.array(text, pa.string())})
+        rows = []
+        for host, page in zip(block.column("host").to_pylist(), block.column("html").to_pylist()):
+            found = [(style, declared(style), text) for style, text in page_blocks(page or "")]
+            key, seen = content_key(found), set()
+            for style, says, text in dict.fromkeys(found):
+                rows.append((host, key, style, says, text, style not in seen))
+                seen.add(style)
+        columns = zip(*rows) if rows else [()] * 6
+        kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.bool_()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                         ["host", "page", "style", "declared", "text", "opens"])
 
 
 def style_trees(pages: DataFrame) -> DataFrame:
     """``host, style, importance`` over all pages (``host, html``).
 
-    Importance is 1 less the entropy that a text's spread over the pages has, as a share of the most it could have:
-    1 if no text of the node comes back, 0 if all pages say the same.
+    Importance is the entropy of a node's texts over the distinct pages, as a share of the most it could have:
+    1 if no text of the node comes back, 0 if all pages say the same.  A node of a single page has importance 1.
     """
-    texts = (pages.select("host", "html").mapInArrow(_features, "host string, style string, declared string, text string")
-             .groupBy("host", "style", "declared", F.xxhash64("text").alias("text")).agg(F.count("*").alias("n")))
+    node = ["host", "style", "declared"]
+    # A row per text of a distinct page; ``opens`` marks one of them for each node, so its sum counts the node's pages.
+    texts = (pages.select("host", "html")
+             .mapInArrow(_features, "host string, page long, style string, declared string, text string, opens boolean")
+             .select(*node, "page", F.xxhash64("text").alias("text"), F.col("opens").cast("int").alias("opens")).distinct()
+             .groupBy(*node, "text").agg(F.count("*").alias("n"), F.sum("opens").alias("opens")))
     spread = F.try_divide(F.sum(F.col("n") * F.log("n")), F.sum("n") * F.log(F.sum("n")))
-    return (texts.groupBy("host", "style", "declared").agg((1 - F.coalesce(spread, F.lit(0.0))).alias("entropy"))
-            .select("host", "style", F.when(F.col("declared") == "content", 1.0)
-                    .when(F.col("declared") == "boilerplate", 0.0).otherwise(F.col("entropy")).alias("importance")))
+    return (texts.groupBy(*node).agg((1 - F.coalesce(spread, F.lit(0.0))).alias("entropy"), F.sum("opens").alias("pages"))
+            .select("host", "style", F.when(F.col("declared") == "content", 1.0).when(F.col("declared") == "boilerplate", 0.0)
+                    .when(F.col("pages") < 2, 1.0).otherwise(F.col("entropy")).alias("importance")))
 
 
 def _extract(batches):
