@@ -49,3 +49,12 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert got[0] == got[1] == "Title 1\nStory 1\nOur site"
     assert all(got[k] == f"Title {max(k, 80)}\nStory {max(k, 80)}" for k in range(10, 110))
+
+
+def test_classes_around_the_text_do_not_cut_it(spark):
+    pages = ['<body class="has-sidebar"><article><p>Story {0}</p><p class="legal">All rights</p></article>',
+             '<body class="menu"><div class="post comments-open"><p>Story {0}</p></div><div class="legal">All rights</div>',
+             '<form><div class="sidebar layout"><main><p>Story {0}</p><p class="legal">All rights</p><p class="ad">Buy {0}</p></main></div>']
+    rows = [(10 * n + k, f"http://{n}.example/{k}", page.format(k)) for n, page in enumerate(pages) for k in range(10)]
+    got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {page_id: f"Story {page_id % 10}" for page_id, *_ in rows}

@@ -3,10 +3,11 @@
 All pages of a host are merged into a tree of styles: a node is a chain of
 tags with their classes.  A node whose texts come back from page to page has
 little entropy to offer and is unimportant; one that says something new on
-every page is important.  Copies of a page count once.  What markup declares itself (``article``, ``nav``,
-``class="ad"``) settles a node's importance where it speaks, also on hosts
-with few pages.  The unimportant branches of the host's tree are then cut
-from each page.
+every page is important.  Copies of a page count once.  Markup helps where
+entropy cannot tell: adverts and menus that change from page to page are cut
+for their tags and classes, and an ``article`` is kept on sites with few
+pages.  The unimportant branches of the host's tree are then cut from each
+page.
 """
 
 from __future__ import annotations
@@ -26,16 +27,22 @@ from tidewater.sources.tables import read_table
 
 #: Branches less important than this are cut.
 LEAST_IMPORTANCE = 0.4
+#: What markup declares as content is cut below this, when nearly all pages say the same, and never on fewer pages.
+LEAST_OF_CONTENT, FEW_PAGES = 0.1, 5
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 CONTENT = {"article", "main"}
-BOILERPLATE = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select"}
+#: Tags that may enclose a whole page, so that their classes say nothing about a part of it.
+WHOLE_PAGE = {"html", "body"}
+BOILERPLATE = {"head", "nav", "footer", "aside", "menu", "dialog", "button", "select"}
 #: Words in a class, id or role that mark menus, adverts, notices and reader comments.
 BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "contentinfo",
     "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sidebar", "social", "sponsored", "subscribe", "widget"}
+#: Class names that tell a state of the page or post, such as ``has-sidebar`` or ``comments-open``.
+_STATE = re.compile("(?:has|no|with|without|is|not)-.*|.*-(?:open|opened|closed|on|off|enabled|disabled)")
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|iframe|textarea|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[a-z/!?][^>]*>", re.S | re.I)
@@ -70,22 +77,28 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and names and names[-1] == tag or names[-1:] == ["p"]:
                 path.pop()    # these end the one before them
             marks = " ".join("".join(m) for m in _MARKS.findall(token["attributes"] or "")).lower()
-            path.append(".".join([tag, *sorted(set(re.findall(r"[a-z]+", marks)))]))
+            path.append(".".join([tag, *sorted({"-".join(re.findall("[a-z]+", name)) for name in marks.split()} - {""})]))
     words.append(page[at:])
     flush()
     return found
 
 
 def declared(style: str) -> str:
-    """``content``, ``boilerplate`` or nothing, as the tags and classes of a style say themselves."""
-    inside = ""
+    """``content``, ``boilerplate`` or nothing, as the tags and classes of a style say themselves.
+
+    Classes and forms around an ``article`` or ``main`` do not speak for it.
+    """
+    says = ""
     for part in style.split("/"):
-        tag, *marks = part.split(".")
-        if tag in BOILERPLATE or (tag == "header" and not inside) or BOILERPLATE_WORDS.intersection(marks):
+        tag, *names = part.split(".")
+        words = {word for name in names if not _STATE.fullmatch(name) for word in name.split("-")}
+        if tag in BOILERPLATE or (tag == "header" and says != "content"):
             return "boilerplate"
         if tag in CONTENT:
-            inside = "content"
-    return inside
+            says = "content"
+        if tag == "form" or tag not in WHOLE_PAGE and BOILERPLATE_WORDS & words:
+            says = "boilerplate"
+    return says
 
 
 def content_key(found: list[tuple[str, str, str]]) -> int:
@@ -114,6 +127,7 @@ def style_trees(pages: DataFrame) -> DataFrame:
 
     Importance is the entropy of a node's texts over the distinct pages, as a share of the most it could have:
     1 if no text of the node comes back, 0 if all pages say the same.  A node of a single page has importance 1.
+    Declared boilerplate has 0, and declared content 1 unless it repeats on nearly all of a site's pages.
     """
     node = ["host", "style", "declared"]
     # A row per text of a distinct page; ``opens`` marks one of them for each node, so its sum counts the node's pages.
@@ -123,8 +137,9 @@ def style_trees(pages: DataFrame) -> DataFrame:
              .groupBy(*node, "text").agg(F.count("*").alias("n"), F.sum("opens").alias("opens")))
     spread = F.try_divide(F.sum(F.col("n") * F.log("n")), F.sum("n") * F.log(F.sum("n")))
     return (texts.groupBy(*node).agg((1 - F.coalesce(spread, F.lit(0.0))).alias("entropy"), F.sum("opens").alias("pages"))
-            .select("host", "style", F.when(F.col("declared") == "content", 1.0).when(F.col("declared") == "boilerplate", 0.0)
-                    .when(F.col("pages") < 2, 1.0).otherwise(F.col("entropy")).alias("importance")))
+            .select("host", "style", F.when(F.col("declared") == "boilerplate", 0.0).when(F.col("pages") < 2, 1.0)
+                    .when((F.col("declared") == "content") & ((F.col("pages") < FEW_PAGES) | (F.col("entropy") >= LEAST_OF_CONTENT)), 1.0)
+                    .otherwise(F.col("entropy")).alias("importance")))
 
 
 def _extract(batches):
