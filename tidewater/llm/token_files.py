@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import uuid
 
 import numpy as np
@@ -34,35 +35,60 @@ from tidewater.sources.tables import read_table
 END_OF_DOCUMENT = 1
 #: Stands for a missing document id.
 NO_ID = -2 ** 63
-#: Words whose ids a task remembers at once.
-KNOWN_WORDS = 500_000
+#: A task forgets the ids of its words when it knows more than this.
+KNOWN_WORDS = 300_000
 #: Tokens that a reader holds at once, unless a document is longer.
 READ_TOKENS = 1_000_000
 
 
 class WordEncoder:
-    """Token ids of texts by a vocabulary that never joins what white space parts.
+    """Token ids of texts by a word-level vocabulary: one that folds case and never joins letters to what surrounds them.
 
-    A text is cut at white space and every distinct word goes through the
-    tokenizer once, because texts repeat most of their words.
+    Texts repeat most of their words, so they are cut at white space and each distinct word goes through the tokenizer
+    once.  Of those, plain lower-case words skip its normalization, which would change nothing.
     """
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"    # a task has one core
         self.coder = Tokenizer.from_str(vocabulary)
+        self.plain = Tokenizer(self.coder.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.kind = np.dtype("<u2" if self.coder.get_vocab_size() <= 2 ** 16 else "<u4")
+        self.ends_word = np.zeros(self.coder.get_vocab_size(), bool)
+        suffix = self.coder.model.end_of_word_suffix
+        self.ends_word[[k for token, k in self.coder.get_vocab().items() if token.endswith(suffix)]] = True
         self.known = {"": b""}
 
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of words without white space."""
+        parts = {}
+        for word in words:
+            letters = word.rstrip(".,")
+            small = letters.lower()
+            # The lower case of a capital sigma depends on what follows it.
+            if small.isalpha() and "\u03a3" not in letters and unicodedata.is_normalized("NFC", letters):
+                parts[word] = small, word[len(letters):]
+        plain = list({letters for letters, _ in parts.values()}.difference(self.known))
+        groups = [plain[k:k + 1000] for k in range(0, len(plain), 1000)]
+        for some, found in zip(groups, self.plain.encode_batch_fast([" ".join(x) for x in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, self.kind)
+            cuts = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
+            spelled = ids.tobytes()
+            self.known.update((word, spelled[a:b]) for word, a, b in zip(some, [0, *cuts], cuts))
+        other = [*{tail for _, tail in parts.values()}.union(words.difference(parts)).difference(self.known)]
+        self.known.update(zip(other, (np.array(x.ids, self.kind).tobytes() for x in self.coder.encode_batch_fast(other, add_special_tokens=False))))
+        self.known.update((word, self.known[letters] + self.known[tail]) for word, (letters, tail) in parts.items())
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, as they stand in the files."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        fresh = list({word for of in words for word in of}.difference(self.known))
-        if len(self.known) + len(fresh) > KNOWN_WORDS:
-            fresh = list({word for of in words for word in of if word})
+        distinct = set().union(*words)
+        if len(self.known) > KNOWN_WORDS:
             self.known = {"": b""}
-        ids = self.coder.encode_batch_fast(fresh, add_special_tokens=False)
-        self.known.update(zip(fresh, (np.array(x.ids, self.kind).tobytes() for x in ids)))
+        self.learn(distinct.difference(self.known))
         return [b"".join(map(self.known.__getitem__, of)) for of in words]
 
 
