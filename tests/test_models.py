@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import ml as M
@@ -49,7 +50,9 @@ def _brute_kmeans(points_by_batch, init):
     return out
 
 
-def test_kmeans_equals_a_plain_loop(spark, mid_dir, tmp_path):
+@pytest.mark.parametrize("single", [M.SINGLE_POINTS, 300])      # all points one by one, or most of them as sums
+def test_kmeans_equals_a_plain_loop(spark, mid_dir, tmp_path, monkeypatch, single):
+    monkeypatch.setattr(M, "SINGLE_POINTS", single)
     pts = plans.kmeans_training_points(spark, mid_dir)
     init = plans.first_points(pts)
     rows = pts.collect()
@@ -110,6 +113,22 @@ def test_regression_equals_per_point_gradient_descent(spark, mid_dir):
         assert math.isclose(got[bt][1], theta[1], rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_regression_over_days_equals_one_long_descent(spark):
+    """Made-up points whose relation changes from day to day, with days of a single batch."""
+    rng = np.random.default_rng(3)
+    seconds = [0, 1, 2, 86_400, 172_800, 172_801, *range(432_000, 432_060)]
+    rows = [(t, float(x), float(x * (1 + t // 86_400) + rng.normal())) for t in seconds for x in rng.uniform(-1, 1, 4)]
+    train = spark.createDataFrame(rows, "t long, x double, label double").select(
+        F.timestamp_seconds("t").alias("batch_time"), "label", F.array("x").alias("features"))
+    got = M.regression_train(train, start_weight=5.0).select(F.unix_seconds("batch_time").alias("t"), "weight", "intercept")
+    moments = M.batch_moments(train).orderBy("batch_time").collect()
+    weight, want = 5.0, []
+    for t, m in zip(seconds, moments):
+        weight, intercept = M.sgd_batch(weight, *m[1:])
+        want.append((t, weight, intercept))
+    assert np.allclose(sorted(map(tuple, got.collect())), want, rtol=1e-12)
+
+
 def test_predictions_use_the_model_of_their_second(spark, mid_dir):
     pred = plans.regression_predict(spark, mid_dir).collect()
     models = sorted((r["batch_time"], r["weight"], r["intercept"])

@@ -5,12 +5,14 @@ points are many, so the work is split accordingly:
 
 * Regression: every SGD step of a batch depends on the batch only through
   n, X'X and X'y, so one distributed ``groupBy(batch_time)`` computes five
-  sums per batch; the sequential warm-started descent then runs over a
-  table with one row per batch.
+  sums per batch.  The warm-started descent then runs over one row per batch,
+  for all days at once: a day starts from a guessed weight and is repeated if
+  the day before ends with another one.
 * K-means: the assignment of a batch depends on the centres left by the
-  previous batch.  All batches of a day are assigned in parallel with
-  guessed centres and summed per cluster; the sums give better guesses,
-  until no cluster changes.  That fixed point is the sequential result.
+  previous batch.  But a point keeps its cluster while no centre moves by more
+  than half of what the point is closer to its own centre than to the next.
+  So all batches are assigned at once, points with a wide margin are summed,
+  and only the others are looked at one by one while the updates run in order.
   Model versions are written to a table in the shared folder.
 
 Test points are scored by joining them to the model version in force at
@@ -24,10 +26,11 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.config import materialize, ship_by_value
+from tidewater.operators.windows import keyed_running
 
 ship_by_value(__name__)
 
@@ -42,6 +45,8 @@ STEP = 0.1
 ITERATIONS = 50
 TOLERANCE = 0.001
 INITIAL_INTERCEPT = 1.0
+# Points of a day that the k-means updates take one by one; the others come as sums.
+SINGLE_POINTS = 100_000
 
 MODEL_SCHEMA = "batch_time timestamp, cluster int, center array<double>, weight double"
 
@@ -88,73 +93,67 @@ def _center_literal(centers):
     return F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in centers])
 
 
-def _updates(sums: DataFrame, centers: np.ndarray, weights: np.ndarray, decay: float) -> DataFrame:
-    """Run the batch updates in time order over one row per batch and cluster.
+def _own_cluster(centers: np.ndarray):
+    """Column with the nearest centre of a point, ``j``, and how far centres may move before that can change, ``margin``."""
+    k, dim = centers.shape
+    distance = lambda c: sum(((F.get("features", d) - float(c[d])) ** 2 for d in range(dim)), F.lit(0.0))
+    near = F.array_sort(F.array(*[F.struct(distance(c).alias("d"), F.lit(j).alias("j")) for j, c in enumerate(centers)]))
+    # A little less than half the difference, for the rounding of distances.
+    margin = (F.sqrt(near[1]["d"]) * (1 - 1e-9) - F.sqrt(near[0]["d"]) * (1 + 1e-9)) / 2 if k > 1 else F.lit(1e300)
+    return F.struct(near[0]["j"].alias("j"), margin.alias("margin"))
+
+
+def _settle(points: DataFrame, n: int, centers: np.ndarray, weights: np.ndarray, decay: float) -> DataFrame:
+    """Model after each batch, ``batch_time, centers, weights``, up to the first one for which the centres moved too far.
 
-    Returns per batch the centres before it (``guess``), the model after it
-    and a digest of each cluster's points.
+    The first batch is always settled.  ``n`` is the number of points.
     """
     k, dim = centers.shape
+    one_by_one = points.select("batch_time", F.lit(-1).alias("cluster"), F.lit(1).cast("long").alias("m"), F.col("features").alias("totals"))
+    reach = math.inf
+    if n > SINGLE_POINTS:
+        placed = points.withColumn("own", _own_cluster(centers))
+        reach = placed.select(F.percentile_approx("own.margin", SINGLE_POINTS / n / 2, 1000)).first()[0]
+        sums = (placed.where(F.col("own.margin") > reach).groupBy("batch_time", F.col("own.j").alias("cluster"))
+                .agg(F.count(F.lit(1)).alias("m"), F.array(*[F.sum(F.get("features", d)) for d in range(dim)]).alias("totals")))
+        # Equal points of a batch count as one.
+        few = placed.where(F.col("own.margin") <= reach).groupBy("batch_time", "features").agg(F.count(F.lit(1)).alias("m"))
+        one_by_one = few.select("batch_time", F.lit(-1).alias("cluster"), "m", F.col("features").alias("totals")).unionByName(sums)
 
     def run(key, pdf):
         c, w, out = centers, weights, []
-        for bt, rows in pdf.groupby("batch_time", sort=True):
-            counts, totals, members = np.zeros(k), np.zeros((k, dim)), [""] * k
-            for r in rows.itertuples(index=False):
-                counts[r.cluster], totals[r.cluster], members[r.cluster] = r.m, r.totals, r.members
-            before = c.tolist()
-            c, w = kmeans_update(c, w, counts, totals, decay)
-            out.append((bt, before, c.tolist(), w.tolist(), members))
-        return pd.DataFrame(out, columns=["batch_time", "guess", "centers", "weights", "members"])
-
-    return sums.groupBy(F.lit(0).alias("_day")).applyInPandas(
-        run, "batch_time timestamp, guess array<array<double>>, centers array<array<double>>, "
-             "weights array<double>, members array<string>")
-
-
-def _train_day(points: DataFrame, centers: np.ndarray, weights: np.ndarray, decay: float):
-    """Per-batch models of one day, and the model after its last batch.
-
-    A batch is assigned with the centres that the batch before it leaves,
-    which are unknown at first.  So all batches are assigned at once with
-    guessed centres, and the updates over the resulting sums give the next
-    guess.  Up to the first batch whose clusters changed between two passes
-    the guess was right, so these batches are final and each pass settles at
-    least one more; in practice the number of settled batches doubles.
+        pdf = pdf.sort_values("batch_time", kind="stable")
+        cluster, m, totals = pdf["cluster"].to_numpy(), pdf["m"].to_numpy(), np.array(pdf["totals"].tolist(), float).reshape(-1, dim)
+        times, first = np.unique(pdf["batch_time"].to_numpy(), return_index=True)
+        for bt, a, b in zip(times, first, [*first[1:], len(pdf)]):
+            if out and np.sqrt(((c - centers) ** 2).sum(axis=1)).max() >= reach:
+                break
+            single = cluster[a:b] < 0
+            own = np.where(single, nearest(totals[a:b], c), cluster[a:b])
+            counts, times_over = np.bincount(own, m[a:b], k), np.where(single, m[a:b], 1)
+            sums = np.column_stack([np.bincount(own, totals[a:b, d] * times_over, k) for d in range(dim)])
+            c, w = kmeans_update(c, w, counts, sums, decay)
+            out.append((bt, c.tolist(), w.tolist()))
+        return pd.DataFrame(out, columns=["batch_time", "centers", "weights"])
+
+    return one_by_one.groupBy(F.lit(0).alias("_day")).applyInPandas(
+        run, "batch_time timestamp, centers array<array<double>>, weights array<double>")
+
+
+def _train_day(points: DataFrame, n: int, last: object, centers: np.ndarray, weights: np.ndarray, decay: float):
+    """Per-batch models of one day of ``n`` points, and the model after its ``last`` batch.
+
+    Centres move less and less as their weights grow, so after a few passes the rest of a day settles at once.
     """
-    k, dim = centers.shape
-    features, settled, last = F.col("features"), [], None
+    settled = []
     while True:
-        if last is None:
-            guessed = points.withColumn("guess", _center_literal(centers))
-        else:
-            # One row per second of a day at most, so it always fits a broadcast.
-            guessed = points.join(F.broadcast(last.select("batch_time", "guess")), "batch_time")
-        sums = (guessed.select("batch_time", "features",
-                               _nearest_center(features, F.col("guess"), k, dim).alias("cluster"))
-                .groupBy("batch_time", "cluster")
-                .agg(F.count(F.lit(1)).alias("m"),
-                     F.sum(F.xxhash64("features").cast("decimal(20,0)")).cast("string").alias("members"),
-                     *[F.sum(F.get(features, d)).alias(f"s{d}") for d in range(dim)])
-                .select("batch_time", "cluster", "m", "members",
-                        F.array(*[f"s{d}" for d in range(dim)]).alias("totals")))
-        now = materialize(_updates(sums, centers, weights, decay), "kmeans-pass")
-        if last is None:
-            changed = now
-        else:
-            changed = (now.join(last.select("batch_time", F.col("members").alias("_before")), "batch_time")
-                       .where(F.col("members") != F.col("_before")))
-        first = changed.orderBy("batch_time").select("batch_time", "centers", "weights").limit(1).collect()
-        if not first:
-            settled.append(now)
-            end = now.orderBy(F.desc("batch_time")).select("centers", "weights").first()
-            return settled, np.array(end["centers"]), np.array(end["weights"])
-        bound = F.lit(first[0]["batch_time"])
-        settled.append(now.where(F.col("batch_time") <= bound))
-        centers, weights = np.array(first[0]["centers"]), np.array(first[0]["weights"])
-        points, last = points.where(F.col("batch_time") > bound), now.where(F.col("batch_time") > bound)
-        if last.isEmpty():
+        settled.append(materialize(_settle(points, n, centers, weights, decay), "kmeans-pass"))
+        end = settled[-1].orderBy(F.desc("batch_time")).first()
+        centers, weights = np.array(end["centers"]), np.array(end["weights"])
+        if end["batch_time"] == last:
             return settled, centers, weights
+        points = points.where(F.col("batch_time") > F.lit(end["batch_time"]))
+        n = points.count()
 
 
 def kmeans_train(train: DataFrame, init_centers: list[list[float]], out_path: str,
@@ -178,34 +177,32 @@ def kmeans_train(train: DataFrame, init_centers: list[list[float]], out_path: st
                       .repartitionByRange("batch_time", F.xxhash64("features"))
                       .sortWithinPartitions("batch_time"), "kmeans-points")
     day = F.floor(F.unix_seconds("batch_time") / 86400)
-    days = [r["day"] for r in pts.select(day.alias("day")).distinct().orderBy("day").collect()]
-    for number in days:
+    days = (pts.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"), F.max("batch_time").alias("last"))
+            .orderBy("day").collect())
+    for number, n, last in days:
         of_day = pts.where((F.col("batch_time") >= F.timestamp_seconds(F.lit(number * 86400)))
                            & (F.col("batch_time") < F.timestamp_seconds(F.lit((number + 1) * 86400))))
-        settled, centers, weights = _train_day(of_day, centers, weights, decay)
+        settled, centers, weights = _train_day(of_day, n, last, centers, weights, decay)
         models = reduce(DataFrame.unionByName, settled)
         (models.select("batch_time", F.posexplode(F.arrays_zip("centers", "weights")).alias("cluster", "_m"))
          .select("batch_time", "cluster", F.col("_m.centers").alias("center"), F.col("_m.weights").alias("weight"))
          .coalesce(1).write.mode("errorifexists").parquet(f"{out_path}/day-{number}"))
     if not days:
         return spark.createDataFrame([], MODEL_SCHEMA)
-    return spark.read.schema(MODEL_SCHEMA).parquet(*[f"{out_path}/day-{number}" for number in days])
+    return spark.read.schema(MODEL_SCHEMA).parquet(*[f"{out_path}/day-{number}" for number, *_ in days])
 
 
 def model_at(times: DataFrame, versions: DataFrame) -> DataFrame:
     """For each distinct ``batch_time`` of ``times``, the latest version time at or before it.
 
-    Both inputs are small (one row per batch).  Returns ``batch_time, version``
-    with NULL version when no model exists yet; a training batch at the
-    same second comes first.
+    Returns ``batch_time, version`` with NULL version when no model exists yet; a training batch at the same second
+    comes first.  The search runs in ranges of a day, each of which is given the last version of the days before.
     """
-    t = times.select("batch_time").distinct().select("batch_time", F.lit(1).alias("_kind"),
-                                                      F.lit(None).cast("timestamp").alias("_v"))
-    v = versions.select("batch_time").distinct().select("batch_time", F.lit(0).alias("_kind"),
-                                                         F.col("batch_time").alias("_v"))
-    w = Window.orderBy("batch_time", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    return (t.unionByName(v).select("batch_time", "_kind", F.last("_v", ignorenulls=True).over(w).alias("version"))
-            .where(F.col("_kind") == 1).select("batch_time", "version"))
+    when = lambda df, version, asked: df.select("batch_time", version.alias("_v"), F.lit(asked).alias("_asked"))
+    both = (when(times, F.lit(None).cast("timestamp"), True).unionByName(when(versions, F.col("batch_time"), False))
+            .groupBy("batch_time").agg(F.max("_v").alias("_v"), F.max("_asked").alias("_asked")))
+    return (keyed_running(both, [], "batch_time", [("_v", "max", "version", True)])
+            .where("_asked").select("batch_time", "version"))
 
 
 def kmeans_predict(test: DataFrame, models: DataFrame, init_centers: list[list[float]]) -> DataFrame:
@@ -262,21 +259,35 @@ def regression_train(train: DataFrame, step: float = STEP, iterations: int = ITE
     """Model after every non-empty training batch: ``batch_time, weight, intercept``.
 
     The descent is sequential over batches but reads only the five sums of
-    each batch, so it runs as one task over a table with one row per batch.
-    ``start_weight`` continues from an earlier model.
+    each, and every batch forgets part of the weight it starts from.  So all
+    days run at once from the same guess, and a day is repeated only if the
+    day before ends with another weight than it started from.  The result is
+    that of taking batch after batch.  ``start_weight`` continues from an
+    earlier model.
     """
-    moments = batch_moments(train)
+    moments = materialize(batch_moments(train).withColumn("day", F.floor(F.unix_seconds("batch_time") / 86400)), "moments")
+    days = [r["day"] for r in moments.select("day").distinct().orderBy("day").collect()]
+    start = dict.fromkeys(days, start_weight)
 
     def descend(key, pdf):
         pdf = pdf.sort_values("batch_time")
-        w, rows = start_weight, []
+        w, rows = start[key[0]], []
         for r in pdf.itertuples(index=False):
             w, b = sgd_batch(w, r.n, r.sx, r.sxx, r.sy, r.sxy, step, iterations, tol)
-            rows.append((r.batch_time, w, b))
-        return pd.DataFrame(rows, columns=["batch_time", "weight", "intercept"])
-
-    return moments.groupBy(F.lit(0).alias("_all")).applyInPandas(
-        descend, "batch_time timestamp, weight double, intercept double")
+            rows.append((r.day, r.batch_time, w, b))
+        return pd.DataFrame(rows, columns=["day", "batch_time", "weight", "intercept"])
+
+    schema, models, again = "day long, batch_time timestamp, weight double, intercept double", None, days
+    while again or models is None:
+        fresh = moments.where(F.col("day").isin(again)).groupBy("day").applyInPandas(descend, schema)
+        if len(days) > 1:      # else there is no day to hand a weight to
+            fresh = materialize(fresh, "regression-pass")
+        models = fresh if models is None else models.where(~F.col("day").isin(again)).unionByName(fresh)
+        ends = dict(models.groupBy("day").agg(F.max_by("weight", "batch_time")).collect()) if len(days) > 1 else {}
+        begin = dict(zip(days, [start_weight, *(ends.get(day) for day in days)]))
+        again = [day for day in days[1:] if begin[day] != start[day]]
+        start = {**start, **begin}
+    return models.drop("day")
 
 
 def regression_predict(test: DataFrame, models: DataFrame) -> DataFrame:
