@@ -58,3 +58,30 @@ def test_classes_around_the_text_do_not_cut_it(spark):
     rows = [(10 * n + k, f"http://{n}.example/{k}", page.format(k)) for n, page in enumerate(pages) for k in range(10)]
     got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert got == {page_id: f"Story {page_id % 10}" for page_id, *_ in rows}
+
+
+def test_layout_around_a_text_does_not_cut_it(spark):
+    """Made-up pages in the markup of page builders, of sites inside one form, and with adverts in a line of text."""
+    body = "<h1>Title {0}</h1><p>Story {0} goes on for a while and then some more.</p>"
+    pages = [f'<article><div class="elementor-widget">{body}</div><div class="share">Tell all {{0}}</div></article>',
+             f'<form><input name="state"><div class="page">{body}</div></form><div class="widget">Also {{0}}</div>',
+             '<article><h1>Title {0}</h1><p>Story {0} goes on <span class="ad">Buy <b>{0}</b> now</span>for a while'
+             ' and then some more.<span class="ad">Never closed</p></article>',
+             f'<div>{body}</div><form>Search {{0}} <input></form><div id="comments"><p>I read it {{0}} times, all of it, twice.</p></div>']
+    rows = [(10 * n + k, f"http://{n}.example/{k}", page.format(k)) for n, page in enumerate(pages) for k in range(10)]
+    got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    story = "Title {0}\nStory {0} goes on for a while and then some more."
+    assert got == {page_id: story.format(page_id % 10) for page_id, *_ in rows}
+
+
+def test_a_branch_is_as_important_as_its_text():
+    nodes = [(":body/div.story/p", 1.0, 50, 9000), (":body/div.end/p", 0.05, 50, 900), (":body/div.end/em", 0.6, 50, 60), (":body/h1", 0.9, 50, 500)]
+    assert main_text.unimportant(nodes) == [":body/div.end/em", ":body/div.end/p"]
+
+
+def test_pages_with_odd_rows(spark):
+    long = "<article>" + "<p>word</p>" * 20_000
+    rows = [(1, "u", long), (1, "u", long), (2, None, ""), (3, "u", None)]
+    table = spark.createDataFrame([(*r, "clash", 1) for r in rows], PAGES + ", text string, host int")
+    assert sorted((r.page_id, r.n_chars) for r in main_text.main_text(table).collect()) == [(1, 99_999), (1, 99_999), (2, 0), (3, 0)]
+    assert main_text.main_text(table.limit(0)).count() == 0
