@@ -51,7 +51,7 @@ def test_pieces_hold_the_tokens_of_the_reference_tokenizer(spark):
     from tokenizers import Tokenizer
 
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [*ODD[:8], "a  b \n c<|endoftext|> it's 12", prose(1, 2000)]
+    texts = [*ODD, " " * 1_000_000, "\n" * 1_000_000 + "x", "a" + " \n\u3000" * 2000 + " b", "a  b \n c<|endoftext|> it's 12", prose(1, 2000)]
     got = packing.with_checksums(packing.pack(documents(spark, texts), packing.default_tokenizer())).collect()
     assert len({r.sequence_id for r in got}) == len(got)
     for k, text in enumerate(texts):

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import partial
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ BUCKET_SHIFT = 59
 #: How byte-level vocabularies of this family split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+LONG_BLANKS = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
 
 
 def byte_tokenizer(ranks: bytes):
@@ -43,7 +44,19 @@ def byte_tokenizer(ranks: bytes):
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     coder = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=merges,
                               special_tokens={END_OF_TEXT: len(merges)})
-    return partial(coder.encode_to_numpy, allowed_special="all")
+    blank = tiktoken.Encoding("blank", pat_str=r"\s+", mergeable_ranks=merges, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        # A run of white space is one unit, but for the last character before a word.  The pattern finds that by going
+        # back, which takes too much memory in long runs, so these are set apart here.
+        parts, at = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [coder.encode_to_numpy(text[at:run.start()], allowed_special="all"), blank.encode_to_numpy(text[run.start():end])]
+            at = end
+        last = coder.encode_to_numpy(text[at:], allowed_special="all")
+        return np.concatenate([*parts, last]) if parts else last
+    return encode
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
