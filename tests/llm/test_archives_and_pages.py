@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import hashlib
 
+import pytest
+
 from tidewater.llm import main_text, warc
 
 PAGES = "page_id long, url string, html string"
@@ -31,6 +33,51 @@ def test_archives_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in got) == [expected(i, text) for i, _, text in pages]
 
 
+def record(payload: str, version: str = "1.1", length: int | None = None) -> str:
+    n = len(payload.encode()) if length is None else length
+    return f"WARC/{version}\r\nWARC-Type: response\r\nContent-Length: {n}\r\n\r\n{payload}\r\n\r\n"
+
+
+def test_archives_of_both_versions_and_broken_ones(spark, tmp_path):
+    payloads = ["a", "", "b\r\n\r\nWARC/1.0\r\n", "é" * 5, "c"]
+    for version in ("1.0", "1.1"):
+        (tmp_path / f"v{version}").write_bytes("".join(record(p, version) for p in payloads).encode())
+        got = warc.read_archives(spark, str(tmp_path / f"v{version}")).collect()
+        assert sorted(r.payload_bytes for r in got) == sorted(len(p.encode()) for p in payloads)
+    for k, wrong in enumerate((2, 0, 10_000)):
+        (tmp_path / f"broken{k}").write_bytes((record("a") + record("b", length=wrong) + record("c") * 3).encode())
+        with pytest.raises(ValueError, match="broken"):
+            warc.read_archives(spark, str(tmp_path / f"broken{k}"))
+
+
+def test_records_are_the_same_when_a_file_is_split_anew(spark, tmp_path, monkeypatch):
+    """Each pass over the archive splits it in another way, as when executors come and go."""
+    payloads = [f"{k}\r\n\r\nWARC/1.1\r\n{'x' * (k % 7)}" for k in range(300)]
+    (tmp_path / "many").write_bytes("".join(map(record, payloads)).encode())
+    write, size = warc.materialize, "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+
+    def split_anew(df, name):
+        out = write(df, name)
+        spark.conf.set(size, "3000")
+        return out
+    monkeypatch.setattr(warc, "materialize", split_anew)
+    try:
+        got = warc.read_archives(spark, str(tmp_path / "many")).collect()
+    finally:
+        spark.conf.set(size, before)
+    digest = lambda p: base64.b32encode(hashlib.sha1(p.encode()).digest()).decode()
+    assert sorted(r.payload_digest for r in got) == sorted(map(digest, payloads))
+
+
+def test_archives_of_odd_tables(spark, tmp_path):
+    rows = [(1, "u", "é" * 3_000_000, "clash"), (2, None, None, None), (2, None, None, None), (None, "u", "x", "y")]
+    table = spark.createDataFrame(rows, PAGES + ", header string")
+    for name, pages, sizes in (("odd", table, [0, 0, 1, 6_000_000]), ("none", table.limit(0), [])):
+        pages.write.parquet(str(tmp_path / name / "pages.parquet"))
+        assert sorted(r.payload_bytes for r in warc.archived_pages(spark, str(tmp_path / name)).collect()) == sizes
+
+
 def test_main_text_drops_what_repeats_on_a_site(spark):
     page = ('<html><head><title>t</title></head><body><div class="top">Our site</div><nav><a>x</a></nav>'
             '<div class="body"><h1>Title {0}</h1><p>One &amp; <b>two</b> {0}<br>\n three<p>Four {0}</div>'

@@ -1,6 +1,6 @@
-"""Web archives (WARC 1.1): written by Spark's text writer and read back in splits.
+"""Web archives: written as WARC 1.1 by Spark's text writer; versions 1.0 and 1.1 are read back in splits.
 
-A record ends with an empty line and the next one starts with ``WARC/1.1``,
+A record ends with an empty line and the next one starts with ``WARC/1.``,
 but a payload may contain the same bytes.  So the reader treats every place
 where they occur as a candidate, and each candidate's header tells where its
 successor would start.  Only candidates on the chain from the start of the
@@ -18,7 +18,8 @@ from tidewater.config import materialize, work_dir
 from tidewater.sources.tables import read_table
 
 LINE = "\r\n"
-MAGIC = "WARC/1.1" + LINE
+#: What every record starts with, and the whole first line of those written here.
+VERSION, MAGIC = "WARC/1.", "WARC/1.1" + LINE
 RECORD_END = LINE * 2
 #: Records in one archive file.
 FILE_RECORDS = 100_000
@@ -57,40 +58,52 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``header, payload_bytes, payload_digest`` of every record; both are of the bytes in the archive."""
-    between = RECORD_END + MAGIC
+    """``header, payload_bytes, payload_digest`` of every record; both are of the bytes in the archive.
+
+    Raises ValueError if the records of a file do not lead from its start to its end, as with a wrong length.
+    """
+    between = RECORD_END + VERSION
+    # Two hashes and the size name a piece by its content: where it stands depends on how Spark splits the file.
+    name = ["hash_a", "hash_b", "size"]
     pieces = (spark.read.option("lineSep", between).text(path)
-              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                      F.monotonically_increasing_id().alias("row")))
-    text = F.when(F.col("value").startswith(MAGIC), F.substring("value", len(MAGIC) + 1, 2 ** 31 - 1)).otherwise(F.col("value"))
+              .withColumns({"hash_a": F.xxhash64("value"), "hash_b": F.hash("value"), "size": F.octet_length("value").cast("long")}))
+    text = F.when(F.col("value").startswith(VERSION), F.substring("value", len(VERSION) + 1, 2 ** 31 - 1)).otherwise(F.col("value"))
     header = F.substring_index("value", RECORD_END, 1)
     length = F.regexp_extract("header", r"(?i)(?:^|\n)Content-Length: *(\d{1,18})", 1).try_cast("long")
     body = F.expr(f"substring(cast(value as binary), cast(octet_length(header) + {len(RECORD_END)} + 1 as int), cast(length as int))")
-    candidates = (pieces.withColumn("size", F.octet_length("value").cast("long"))
-                  .withColumn("lead", F.when(F.col("value").startswith(MAGIC), len(MAGIC)).otherwise(0))
+    candidates = (pieces.withColumns({"file": F.col("_metadata.file_path"), "block": F.col("_metadata.file_block_start"),
+                                      "row": F.monotonically_increasing_id()})
+                  .withColumn("lead", F.when(F.col("value").startswith(VERSION), len(VERSION)).otherwise(0))
                   .withColumn("value", text).withColumn("header", header).withColumn("length", length)
-                  .select("file", "block", "row", "size", "lead", "header", "length", F.octet_length(body).alias("found"),
+                  .select("file", "block", "row", *name, "lead", "header", "length", F.octet_length(body).alias("found"),
                           base32_sha1(body).alias("digest")))
     order = Window.partitionBy("file").orderBy("block", "row")    # a file holds a bounded number of records
     before = F.coalesce(F.sum(F.col("size") + len(between)).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     end = F.col("at") + F.octet_length("header") + len(RECORD_END) + F.col("length") + len(between)
-    placed = (candidates.withColumn("at", before + F.col("lead")).withColumn("next", end)
+    placed = (candidates.withColumn("before", before).withColumn("at", F.col("before") + F.col("lead")).withColumn("next", end)
               .withColumn("jump", F.coalesce(F.lag("next").over(order) != F.col("at"), F.lag("at").over(order).isNotNull()))
               .withColumn("stretch", F.sum(F.col("jump").cast("int")).over(order)))
-    placed = materialize(placed.drop("size", "lead", "jump"), "candidates")
+    placed = materialize(placed.drop("lead", "jump", "block", "row"), "candidates")
 
     on_chain = _reached(placed)
     records = (placed.join(on_chain, ["file", "stretch"], "left")
                .withColumn("start", F.when(F.col("at") >= F.col("entry"), F.col("at")))
-               .withColumn("record", F.last("start", True).over(order)))
+               .withColumn("record", F.last("start", True).over(Window.partitionBy("file").orderBy("at"))))
+    # The last record ends like all others, but no next one follows.
+    ends = records.groupBy("file").agg(F.max(F.col("before") + F.col("size")).alias("end"),
+                                       (F.max(F.when(F.col("start").isNotNull(), F.col("next"))) - len(VERSION)).alias("last"))
+    broken = [r["file"] for r in ends.where(~F.col("end").eqNullSafe(F.col("last"))).select("file").limit(5).collect()]
+    if broken:
+        raise ValueError(f"records do not lead to the end of these archives: {', '.join(broken)}")
     whole = records.where("start is not null and found = length").select("header", "length", "digest")
     # A payload that holds the separator itself came in several pieces.
     parts = materialize(records.join(records.where("start is not null and found < length").select(
         "file", F.col("start").alias("record")), ["file", "record"], "left_semi").select(
-        "file", "block", "row", "record", "at", "header", "length"), "parts")
+        "file", *name, "record", "at", "header", "length"), "parts")
     if parts.isEmpty():
         return _columns(whole)
-    joined = (pieces.withColumn("value", text).join(parts, ["file", "block", "row"]).groupBy("file", "record").agg(
+    texts = pieces.join(parts.select(*name).distinct(), name, "left_semi").dropDuplicates(name).select(*name, text.alias("value"))
+    joined = (parts.join(texts, name).groupBy("file", "record").agg(
         F.array_sort(F.collect_list(F.struct("at", "value", "header", "length"))).alias("parts"))
         .select(F.array_join("parts.value", between).alias("value"), F.col("parts")[0]["header"].alias("header"),
                 F.col("parts")[0]["length"].alias("length")))
