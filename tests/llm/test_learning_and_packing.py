@@ -40,6 +40,16 @@ def test_cotraining_finds_symbol_texts(spark):
     assert cotraining.quality_scores(docs, labels.limit(0)).count() == len(texts)
 
 
+def test_scores_do_not_depend_on_partitions(spark):
+    texts = [prose(k, 40) if k % 3 else prose(k, 40).replace(" ", "## ") for k in range(300)] + [*ODD, prose(1, 40)]
+    docs = documents(spark, texts)
+    docs = docs.union(docs.where("doc_id < 5"))
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(60)], "doc_id long, quality int")
+    scores = [sorted((r.doc_id, r.score) for r in cotraining.quality_scores(df, labels).collect())
+              for df in (docs.coalesce(1), docs.repartition(7), docs.orderBy("text"))]
+    assert np.allclose(scores[0], scores[1], atol=1e-9) and np.allclose(scores[0], scores[2], atol=1e-9)
+
+
 def test_cotraining_finds_repeated_sentences(spark):
     texts = [prose(k, 60) if k % 2 else " ".join([prose(k, 12)] * 5) for k in range(600)]
     labels = spark.createDataFrame([(k, k % 2) for k in range(300)], "doc_id long, quality int")

@@ -2,11 +2,13 @@
 
 Two logistic classifiers see different sides of a document: one its text, by
 characters, words and repetition, one its source, language and length.  In every round
-each hands its most confident judgements of unlabelled documents to the
-other as labels.  Both are then calibrated on labelled documents kept aside,
+each looks at all documents that were not fitted on, and hands its most
+confident judgements to the other as labels.  Both are then calibrated on labelled documents kept aside,
 and their log-odds, weighted by that calibration, add up to the score.
 
-The classifiers are fitted on bounded samples; every document is scored.
+The labelled documents that the classifiers start from are a bounded sample,
+taken by a hash of id and text, so the scores do not depend on how a table is
+partitioned.
 """
 
 from __future__ import annotations
@@ -16,14 +18,14 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.config import ship_by_value
 from tidewater.llm.arrow_text import LOWER, blocks, mix, text_buffer, word_hashes, word_spans
 from tidewater.sources.tables import read_table
 
-#: Labelled and unlabelled documents that the classifiers are fitted on, at most.
+#: Labelled documents that the classifiers are fitted on, at most.
 SAMPLE_ROWS = 10_000
 ROUNDS = 5
 #: Unlabelled documents that a view hands over in a round.
@@ -39,7 +41,7 @@ TEXT_WIDTH = 256 + WORD_BUCKETS + 2
 def repetition(hashes: np.ndarray, row: np.ndarray, n_rows: int) -> np.ndarray:
     """Shares of each row's words that stand in a repeated window of three words, and that repeat an earlier word."""
     words = np.maximum(np.bincount(row, minlength=n_rows), 1)
-    own = mix(row.astype(np.uint64) + np.uint64(1))      # equal words of two rows stay apart
+    own = mix(~row.astype(np.uint64))      # equal words of two rows stay apart
     _, first = np.unique(hashes ^ own, return_index=True)
     again = np.ones(len(row), bool)
     again[first] = False
@@ -93,38 +95,71 @@ def log_odds(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return x @ w[:-1] + w[-1]
 
 
-def cotrain(labelled: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndarray]) -> list[np.ndarray]:
+def _most_sure(weights: list[np.ndarray], used: set[int]):
+    """Per task the most confident judgements of documents not ``used``, for each view as teacher and each verdict.
+
+    A row has the teacher's log-odds and what the other view, the student, sees.
+    """
+    def choose(batches):
+        best = {}
+        for block in blocks(batches, "text"):
+            place, views = block.column("place").to_numpy(), [text_view(block.column("text")), meta_view(block)]
+            free = ~np.isin(place, np.fromiter(used, np.int64, len(used)))
+            for teacher in (0, 1):
+                odds = np.round(log_odds(views[teacher], weights[teacher]), 6)
+                for verdict in (True, False):
+                    sure = np.flatnonzero(free & ((odds > 0) == verdict) & (np.abs(odds) >= np.log(CONFIDENT / (1 - CONFIDENT))))
+                    old = best.get((teacher, verdict), (np.zeros(0), np.zeros(0, np.int64), views[1 - teacher][:0]))
+                    new = [np.concatenate(x) for x in zip(old, (odds[sure], place[sure], views[1 - teacher][sure]))]
+                    keep = np.lexsort([new[1], -np.abs(new[0])])
+                    first = np.append(True, np.diff(new[0][keep]) != 0) if len(keep) else []     # copies are judged alike: one is enough
+                    best[teacher, verdict] = tuple(x[keep[first][:HANDED_OVER // 2]] for x in new)
+        for (teacher, verdict), (odds, place, seen) in best.items():
+            yield pa.RecordBatch.from_pydict({
+                "teacher": np.full(len(odds), teacher, np.int64), "verdict": np.full(len(odds), verdict), "odds": odds, "place": place,
+                "seen": _as_list(seen)})
+    return choose
+
+
+def cotrain(labelled: list[np.ndarray], y: np.ndarray, docs: DataFrame, used: set[int]) -> list[np.ndarray]:
     """Weights of both views, with each view's calibration multiplied in.
 
-    ``labelled`` and ``unlabelled`` hold a feature table per view.
+    ``labelled`` holds a feature table per view.  ``docs`` are all documents with their ``place`` in hash order;
+    those whose place is in ``used`` teach nothing more.
     """
     aside = np.arange(len(y)) % 5 == 0
     if len(np.unique(y[aside])) < 2 or len(np.unique(y[~aside])) < 2:    # nothing to tell apart
         share = (y.sum() + 1) / (len(y) + 2)
         return [np.append(np.zeros(v.shape[1]), np.log(share / (1 - share)) / 2) for v in labelled]
     known = [[v[~aside], y[~aside]] for v in labelled]
-    free = np.ones(len(unlabelled[0]), bool)
+    # Both verdicts in equal numbers, or a frequent class would drown the other.
+    order = Window.partitionBy("teacher", "verdict").orderBy(F.desc(F.abs("odds")), "place")
     for _ in range(ROUNDS):
         views = [fit_logistic(*k) for k in known]
-        for teacher, student in ((0, 1), (1, 0)):
-            odds = log_odds(unlabelled[teacher], views[teacher])
-            sure = np.flatnonzero(free & (np.abs(odds) >= np.log(CONFIDENT / (1 - CONFIDENT))))
-            # Both verdicts in equal numbers, or a frequent class would drown the other.
-            for verdict in (odds[sure] > 0, odds[sure] <= 0):
-                best = sure[verdict][np.argsort(-np.abs(odds[sure[verdict]]), kind="stable")][:HANDED_OVER // 2]
-                free[best] = False
-                known[student] = [np.concatenate([known[student][0], unlabelled[student][best]]),
-                                  np.concatenate([known[student][1], (odds[best] > 0).astype(float)])]
+        sure = (docs.mapInArrow(_most_sure(views, used), "teacher long, verdict boolean, odds double, place long, seen array<float>")
+                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= HANDED_OVER // 2).toArrow()
+                .sort_by([(c, "ascending") for c in ("teacher", "verdict", "rank")]))
+        if not sure.num_rows:
+            break
+        teacher, verdict = sure.column("teacher").to_numpy(), sure.column("verdict").to_numpy()
+        used = used.union(sure.column("place").to_pylist())
+        for k in (0, 1):
+            seen = sure.column("seen").filter(pa.array(teacher == 1 - k)).combine_chunks().flatten()
+            known[k] = [np.concatenate([known[k][0], np.array(seen, np.float32).reshape(-1, known[k][0].shape[1])]),
+                        np.concatenate([known[k][1], verdict[teacher == 1 - k].astype(float)])]
     views = [fit_logistic(*k) for k in known]
     scale = fit_logistic(np.column_stack([log_odds(v[aside], w) for v, w in zip(labelled, views)]), y[aside], 0.1)
     return [np.append(w[:-1] * s, w[-1] * s + scale[-1] / 2) for w, s in zip(views, scale)]
 
 
+def _as_list(table: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(table.ravel()), table.shape[1]).cast(pa.list_(pa.float32()))
+
+
 def _features(batches):
     for block in blocks(batches, "text"):
-        as_list = lambda m: pa.FixedSizeListArray.from_arrays(pa.array(m.ravel()), m.shape[1]).cast(pa.list_(pa.float32()))
-        yield pa.RecordBatch.from_pydict({"label": block.column("label"), "text": as_list(text_view(block.column("text"))),
-                                          "meta": as_list(meta_view(block))})
+        yield pa.RecordBatch.from_pydict({"label": block.column("label"), "place": block.column("place"),
+                                          "text": _as_list(text_view(block.column("text"))), "meta": _as_list(meta_view(block))})
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
@@ -136,19 +171,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality") -
     """
     docs = docs.select("doc_id", "text", "lang", "source")
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
-    draw = lambda rows: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-
-    def sample(ids: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-        # At most SAMPLE_ROWS ids, so they can go to every task.
-        rows = docs.join(F.broadcast(ids), "doc_id").select("label", "text", "lang", "source").mapInArrow(
-            _features, "label double, text array<float>, meta array<float>").toArrow()
-        table = lambda c, width: np.array(rows.column(c).combine_chunks().flatten(), np.float32).reshape(-1, width)
-        return [table("text", TEXT_WIDTH), table("meta", META_BUCKETS + 1)], rows.column("label").to_numpy()
-
-    labelled, y = sample(draw(known))
-    unlabelled, _ = sample(draw(docs.select("doc_id").join(known, "doc_id", "left_anti").distinct())
-                           .withColumn("label", F.lit(0.0)))
-    text_weights, meta_weights = cotrain(labelled, y, unlabelled)
+    placed = docs.select(F.xxhash64("doc_id", "text").alias("place"), "doc_id", "text", "lang", "source")
+    # At most SAMPLE_ROWS ids, so they can go to every task.
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    rows = placed.join(F.broadcast(drawn), "doc_id").select("label", "place", "text", "lang", "source").mapInArrow(
+        _features, "label double, place long, text array<float>, meta array<float>").toArrow().sort_by("place")
+    table = lambda c, width: np.array(rows.column(c).combine_chunks().flatten(), np.float32).reshape(-1, width)
+    text_weights, meta_weights = cotrain([table("text", TEXT_WIDTH), table("meta", META_BUCKETS + 1)], rows.column("label").to_numpy(),
+                                         placed.drop("doc_id"), set(rows.column("place").to_pylist()))
 
     def score(batches):
         chance = lambda odds: 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
