@@ -6,6 +6,7 @@ import glob
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.logs import access_log_table
@@ -43,6 +44,13 @@ def test_archive_round_trip(spark, small_dir, tmp_path):
     assert _lines_by_folder(str(tmp_path / "merged")) == want
 
 
+def test_a_failed_archive_leaves_no_text(spark, tmp_path):
+    posts = spark.sql("select timestamp_seconds(id) batch_time, if(id = 99, raise_error('broken'), 'x') text from range(100)")
+    with pytest.raises(Exception, match="broken"):
+        archive_batches(posts, str(tmp_path))
+    assert os.listdir(tmp_path) == []
+
+
 def test_quarantine_splits_every_seq_once(spark, odd_dir, tmp_path):
     lines = read_table(spark, odd_dir, "access_lines")
     good, bad = write_quarantine(lines, str(tmp_path))

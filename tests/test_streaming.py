@@ -141,3 +141,21 @@ def test_ledger_compaction_keeps_the_newest_rows(spark, tmp_path):
     assert got == [(1, "c"), (2, "d"), (2, "d2")]
     ledger.compact("t", "k", 4)
     assert sorted(tuple(r) for r in ledger.latest("t", "k").collect()) == got
+
+
+def test_a_second_in_two_micro_batches_is_archived_whole(spark, tmp_path):
+    """Made-up posts: the limit is passed within the second that arrives in two parts."""
+    base = str(tmp_path)
+    os.makedirs(f"{base}/in")
+    rows = [(1, 10, "one", 0), (2, 10, "two\nlines", 0), (3, 10, "three", 1), (4, 11, "four", 2), (5, 12, "five", 2)]
+    posts = spark.createDataFrame(rows, "post_id long, t long, text string, _p int").select(
+        "post_id", F.timestamp_seconds("t").alias("arrival_ts"), "text", "_p")
+    for part in range(3):
+        _land(posts, base, [part])
+        PS.archive_stream(spark.readStream.schema("post_id long, arrival_ts timestamp, text string").parquet(f"{base}/in"),
+                          f"{base}/out", f"{base}/ckpt", limit=1)
+    assert sorted(r.post_id for r in PS.read_kept(spark, f"{base}/out").collect()) == [1, 2, 3]
+    assert os.listdir(f"{base}/out/archive") == ["Tweets_11000"]
+    assert os.listdir(f"{base}/out/archive/Tweets_11000") == ["part-00000.txt"]
+    with open(f"{base}/out/archive/Tweets_11000/part-00000.txt", encoding="utf-8") as file:
+        assert sorted(file.read().split()) == ["lines", "one", "three", "two"]

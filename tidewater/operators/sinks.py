@@ -4,24 +4,27 @@ Writers follow one rule: a result is first written to a fresh, uniquely
 named folder and then published by renaming it to its final name, which is
 atomic on HDFS-like file systems.  If the final name already exists (a
 replayed micro-batch, a rerun task) the earlier, identical result is kept
-and only the fresh folder is removed.  Nothing that existed before the call
-is ever deleted or overwritten.
+and only the fresh folder is removed.  Archives of posts are the exception:
+there a batch that is written again replaces its file.
 """
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from tidewater.functions import logs as L
 from tidewater.operators.logs import LOG_TABLE_COLUMNS
 from tidewater.config import ship_by_value
 from tidewater.operators.windows import distinct_by
 
-ship_by_value(__name__)
-
 # Archive folders are named by this prefix and the batch's epoch milliseconds.
 ARCHIVE_PREFIX = "Tweets_"
 
@@ -126,38 +129,78 @@ def read_upserted(spark: SparkSession, target_path: str) -> DataFrame:
     return spark.read.parquet(f"{target_path}/part=*")
 
 
-def _filesystem(path: str):
-    from pyarrow import fs
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
-
-
-def _batch_file_writer(root: str, merged: bool):
-    """Function for ``applyInPandas``/``mapInPandas`` writing batch folders from a task."""
-    def write_one(ms: int, texts, part: str) -> None:
-        from pyarrow import fs as pafs
-        filesystem, base = _filesystem(root)
-        final = f"{base}/{ARCHIVE_PREFIX}{ms}"
-        body = "".join(t + "\n" for t in texts).encode("utf-8")
-        if merged:
-            if filesystem.get_file_info(final).type != pafs.FileType.NotFound:
-                with filesystem.open_output_stream(f"{final}/{part}") as out:    # a replay replaces the batch
-                    out.write(body)
-                return
-            tmp = f"{base}/_tmp-{ms}-{uuid.uuid4().hex[:12]}"
-            filesystem.create_dir(tmp)
-            with filesystem.open_output_stream(f"{tmp}/{part}") as out:
-                out.write(body)
-            try:
-                filesystem.move(tmp, final)
-            except OSError:
-                filesystem.delete_dir(tmp)
-        else:
-            filesystem.create_dir(final)
-            with filesystem.open_output_stream(f"{final}/{part}") as out:
-                out.write(body)
-    return write_one
+class TextArchive(DataSource):
+    """Sink ``text_archive``: the texts of every batch as a file in a folder named by the batch.
+
+    Takes ``batch_ms, text`` rows that are sorted by ``batch_ms`` within partitions.  Tasks write to a staging folder,
+    one file at a time and as the rows come; the files are moved into place when all tasks are done, so a failed or
+    repeated task leaves nothing in the archive.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "text_archive"
+
+    def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
+        return TextArchiveWriter(self.options["path"], self.options["merged"] == "true")
+
+
+@dataclass
+class ArchivedFiles(WriterCommitMessage):
+    """Staged files of a task and where they belong."""
+
+    moves: list[tuple[str, str]]
+
+
+class TextArchiveWriter(DataSourceArrowWriter):
+    def __init__(self, path: str, merged: bool):
+        self.path, self.merged = path, merged
+        self.staging = f"_staged-{uuid.uuid4().hex}"
+
+    def _files(self):
+        from pyarrow.fs import FileSystem
+        return FileSystem.from_uri(re.sub("^file:/+", "file:///", self.path) if ":" in self.path else os.path.abspath(self.path))
+
+    def write(self, iterator) -> ArchivedFiles:
+        from pyspark import TaskContext
+
+        system, root = self._files()
+        context, now, out, moves = TaskContext.get(), None, None, []
+        attempt = f"{root}/{self.staging}/{context.taskAttemptId()}"
+        part = "part-00000.txt" if self.merged else f"part-{context.partitionId():05d}.txt"
+        for batch in iterator:
+            for ms, text in zip(batch.column("batch_ms").to_pylist(), batch.column("text").to_pylist()):
+                if ms != now:
+                    if out:
+                        out.close()
+                    elif not moves:
+                        system.create_dir(attempt, recursive=True)
+                    now, staged = ms, f"{attempt}/{ms}"
+                    out = system.open_output_stream(staged)
+                    moves.append((staged, f"{root}/{ARCHIVE_PREFIX}{ms}/{part}"))
+                out.write(f"{text}\n".encode())
+        if out:
+            out.close()
+        return ArchivedFiles(moves)
+
+    def commit(self, messages) -> None:
+        system, root = self._files()
+
+        def move(staged_and_final):
+            staged, final = staged_and_final
+            system.create_dir(final.rpartition("/")[0], recursive=True)
+            system.move(staged, final)      # replaces the file of an earlier run
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(move, (pair for message in messages if message for pair in message.moves)))
+        self._clear(system, root)
+
+    def abort(self, messages) -> None:
+        self._clear(*self._files())
+
+    def _clear(self, system, root: str) -> None:
+        """Remove the staging folder, which belongs to this write alone."""
+        if system.get_file_info(f"{root}/{self.staging}").type.name == "Directory":
+            system.delete_dir(f"{root}/{self.staging}")
 
 
 def archive_batches(posts: DataFrame, root: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -166,36 +209,17 @@ def archive_batches(posts: DataFrame, root: str, files_per_batch: int | None = 1
     ``posts`` holds ``batch_time`` and ``text``.  Texts are written as they
     are, one per line, so a text with newlines spans several lines.
 
-    With ``files_per_batch=1`` the rows are hash-partitioned by batch, and
-    the task that holds a batch writes one file into a fresh folder and
-    renames the folder into place; if the batch was archived before, its file is written anew.  With None every input partition writes its share of
-    each batch as its own file (named by the partition, so a retried task
-    rewrites the same file).  Batches are written in parallel by the tasks;
-    Spark's file writer is not used because it cannot name the folders.
-    Returns ``batch_ms, n`` per folder.
+    With ``files_per_batch=1`` a batch is one file, and archiving the batch
+    again replaces it; with None every input partition writes its share of a
+    batch as a file of its own.  Returns ``batch_ms, n`` per folder.
     """
-    import pandas as pd
-
-    keyed = posts.select(F.unix_millis("batch_time").alias("batch_ms"), "text")
     merged = files_per_batch == 1
-    write_one = _batch_file_writer(root, merged=merged)
+    keyed = posts.select(F.unix_millis("batch_time").alias("batch_ms"), "text")
+    posts.sparkSession.dataSource.register(TextArchive)
+    # Hash partitioning by batch keeps each batch whole inside one task.
+    ((keyed.repartition("batch_ms") if merged else keyed).sortWithinPartitions("batch_ms")
+     .write.format("text_archive").option("merged", str(merged).lower()).mode("append").save(root))
+    return keyed.groupBy("batch_ms").agg(F.count(F.lit(1)).alias("n"))
 
-    def per_partition(batches):
-        from pyspark import TaskContext
-        part = "part-00000.txt" if merged else f"part-{TaskContext.get().partitionId():05d}.txt"
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for ms, grp in pdf.groupby("batch_ms", sort=True):
-            write_one(int(ms), grp["text"].tolist(), part)
-        yield pdf.groupby("batch_ms", sort=True).size().rename("n").reset_index()
 
-    # Hash partitioning by batch keeps each batch whole inside one task.
-    source = keyed.repartition("batch_ms") if merged else keyed
-    out = (source.mapInPandas(per_partition, "batch_ms long, n long")
-           .groupBy("batch_ms").agg(F.sum("n").alias("n")))
-    # The write happens when the counts are computed; keep them as a table.
-    counts_path = fresh_path(root, "counts")
-    out.write.mode("errorifexists").parquet(counts_path)
-    return posts.sparkSession.read.parquet(counts_path)
+ship_by_value(__name__)

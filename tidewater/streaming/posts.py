@@ -81,10 +81,10 @@ def archive_stream(posts: DataFrame, root: str, checkpoint: str, limit: int = 10
     """Stream: archive each second of posts as ``Tweets_<ms>`` until more than ``limit`` are saved.
 
     Seconds are taken in time order; the second that takes the total past
-    the limit is archived whole, and nothing after it.  Each second must
-    arrive within one micro-batch (files cut at second boundaries).  Once
-    the limit is passed a ``limit_reached`` marker is published and the query
-    is stopped; a replayed batch finds its folders in place.
+    the limit is archived whole, and nothing after it.  A second whose posts
+    come in several micro-batches is written again with all of them.  When a
+    second after the limit has come, a ``limit_reached`` marker is published
+    and the query is stopped.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -97,13 +97,14 @@ def archive_stream(posts: DataFrame, root: str, checkpoint: str, limit: int = 10
         totals = read_totals(spark, root)
         stats = ledger.latest("stats", "batch_time", schema=STATS)
         tot = totals.join(stats, "batch_time")
-        cut = tot.where(F.col("total_posts") > limit).agg(F.min("batch_time")).first()[0]
-        mine = ledger.rows_between(*span).where(F.col("batch") == batch_id).drop("batch").dropDuplicates(["post_id"])
+        cut, newest = tot.agg(F.min(F.when(F.col("total_posts") > limit, F.col("batch_time"))), F.max("batch_time")).first()
+        touched = batch.select("batch_time").distinct()
+        mine = ledger.rows_between(*span).drop("batch").join(touched, "batch_time", "left_semi").dropDuplicates(["post_id"])
         if cut is not None:
             mine = mine.where(F.col("batch_time") <= F.lit(cut))
         archive_batches(mine, ledger.path("archive"))
         ledger.land(mine.select("post_id", "batch_time", "text"), batch_id, "kept")
-        if cut is not None:
+        if cut is not None and newest > cut:
             ledger.land(spark.createDataFrame([(cut,)], "cut timestamp"), 0, "limit_reached")
     query = (post_rows(posts).writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
              .trigger(**({"processingTime": trigger} if trigger else {"availableNow": True})).start())
