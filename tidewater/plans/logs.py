@@ -20,6 +20,7 @@ from tidewater.operators import logs as O
 from tidewater.operators import sessions as S
 from tidewater.operators import windows as W
 from tidewater.operators.batch_sql import run_per_batch
+from tidewater.operators.heavy_hitters import approx_sliding_top_k
 from tidewater.operators.sinks import write_quarantine
 from tidewater.sources.tables import access_lines
 
@@ -132,14 +133,11 @@ def top_urls_from_lines(lines: DataFrame, k: int = TOP_K) -> DataFrame:
     return W.sliding_top_k(per_sec, "url", k, last_tick=bounds[1] if bounds else None)
 
 
-def approx_top_urls_sliding(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Top urls of the last five minutes with a count error of at most 1 % of the window.
-
-    The interval plan computes exact window counts for about the cost of
-    reading the per-second counts twice, so the exact answer (error 0) is
-    returned; it meets any error bound.
-    """
-    return top_urls(spark, data_dir, k)
+def approx_top_urls_sliding(spark: SparkSession, data_dir: str, k: int = TOP_K, error: float = 0.01) -> DataFrame:
+    """Top urls of the last five minutes with a count error of at most ``error`` of the window, in bounded memory."""
+    lines = _lines(spark, data_dir)
+    bounds = _bounds(lines)
+    return approx_sliding_top_k(_strict_url_rows(lines), "url", k, error=error, last_tick=bounds[1] if bounds else None)
 
 
 def top_talkers_sliding(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
