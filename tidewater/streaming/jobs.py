@@ -24,22 +24,34 @@ from tidewater.operators import logs as O
 from tidewater.operators import windows as W
 from tidewater.operators.batch_sql import REPORTS, run_per_batch, run_reports
 from tidewater.streaming.ledger import Ledger
+from tidewater.streaming.seen_ids import first_copies
 
 # Every this many micro-batches, published results are compacted so that
 # readers start from one copy instead of every version.
 COMPACT_EVERY = 50
 
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_stream(writer, trigger: str | None = None) -> StreamingQuery:
     """Start a query; without ``trigger`` it processes everything available and stops.
 
     With a ``trigger`` such as ``"1 second"`` the query goes on looking for new
-    input at that interval and is returned running.
+    input at that interval and is returned running.  State is kept in RocksDB:
+    keyed state needs it, and it is not bound by an executor's memory.
     """
-    if trigger is not None:
-        return writer.trigger(processingTime=trigger).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    conf = SparkSession.active().conf
+    before = conf.get(PROVIDER)
+    conf.set(PROVIDER, ROCKSDB)      # a started query keeps its own copy of the settings
+    try:
+        if trigger is not None:
+            return writer.trigger(processingTime=trigger).start()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        conf.set(PROVIDER, before)
     if query.exception() is not None:
         raise query.exception()
     return query
@@ -256,13 +268,12 @@ def hourly_status_stream(lines: DataFrame, root: str, checkpoint: str,
     """Stream: status counts per event-time hour, the whole table every trigger.
 
     No watermark: every hour stays open, so a line however late revises its
-    hour.  With ``dedupe`` repeated seqs count once (the state keeps every
-    seq seen, which is the price of exact counts with no lateness limit).
+    hour.  With ``dedupe`` repeated seqs count once, however late they come.
     """
     p = O.with_event_time(O.parsed(lines, [c for c in lines.columns if c != "value"]).where("is_valid"))
     p = p.where(F.col("event_time").isNotNull())
     if dedupe:
-        p = p.dropDuplicates(["seq"])
+        p = first_copies(p.select("seq", "event_time", "status"))
     agg = (p.groupBy(F.window("event_time", "1 hour").alias("w"), "status").count()
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "status", F.col("count").alias("n"))

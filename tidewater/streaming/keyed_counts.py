@@ -20,8 +20,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from tidewater.config import ship_by_value
 from tidewater.operators import windows as W
-from tidewater.streaming.jobs import status_class_rows, strict_url_rows
-from tidewater.streaming.keyed_sessions import start_keyed
+from tidewater.streaming.jobs import run_stream, status_class_rows, strict_url_rows
 from tidewater.streaming.ledger import Ledger
 
 #: A frequent key is counted in so many parts.
@@ -95,7 +94,7 @@ def live_counts_stream(rows: DataFrame, key: str, compute: Callable[[DataFrame,
              .withWatermark("batch_time", "0 seconds").dropDuplicatesWithinWatermark(["seq"])
              .groupBy("key", "part")
              .transformWithState(SecondCounts(size), RING, "Append", "EventTime"))
-    return start_keyed(rings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle), rows.sparkSession, trigger)
+    return run_stream(rings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle), trigger)
 
 
 def live_top_urls_stream(lines: DataFrame, root: str, checkpoint: str, k: int = 10, trigger: str | None = None) -> StreamingQuery:
