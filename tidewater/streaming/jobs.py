@@ -42,7 +42,7 @@ def run_stream(writer, trigger: str | None = None) -> StreamingQuery:
     input at that interval and is returned running.  State is kept in RocksDB:
     keyed state needs it, and it is not bound by an executor's memory.
     """
-    conf = SparkSession.active().conf
+    conf = writer._spark.conf      # after a foreachBatch, the active session can be another one
     before = conf.get(PROVIDER)
     conf.set(PROVIDER, ROCKSDB)      # a started query keeps its own copy of the settings
     try:
