@@ -34,6 +34,19 @@ def test_prose_is_kept_and_symbols_are_not(spark):
     assert [r.kept for r in sorted(got)] == [True, False, False, False]
 
 
+def test_prose_of_other_languages_is_kept(spark):
+    """Made-up paragraphs of over 50 words."""
+    italian = ("Il treno parte ogni mattina dalla stazione vecchia e attraversa la valle fino al mare. I viaggiatori guardano dal finestrino "
+               "le vigne, i mulini e le case di pietra che la nebbia copre quasi sempre. Quando piove, il viaggio dura un'ora di più, ma "
+               "nessuno si lamenta, perché il bar del terzo vagone serve un caffè molto buono e racconta storie di altri tempi.")
+    russian = ("Каждое утро поезд уходит со старой станции и идёт через долину к морю. Пассажиры смотрят в окно на виноградники, мельницы и "
+               "каменные дома, которые почти всегда закрывает туман. Когда идёт дождь, дорога занимает на час больше, но никто не жалуется, "
+               "потому что в третьем вагоне подают хороший кофе и рассказывают истории о прежних временах, о людях, которые строили "
+               "эту дорогу, и о зимах, когда снег лежал выше крыш.")
+    got = quality_rules.judge(documents(spark, [italian, russian])).collect()
+    assert [(r.kept, r.broken_rules) for r in got] == [(True, "")] * 2
+
+
 def test_license_places(spark):
     texts = [*ODD, "MIT License", "the MIT-License, mit license mit", "GNU General Public", "cc_by CC BY",
              "Licensed under the very Apache License, Version 2.0.", "a " * 300 + "apache license", None]

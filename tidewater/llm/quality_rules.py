@@ -14,9 +14,23 @@ from tidewater.llm.words import BLANK, let, words
 from tidewater.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = ["the", "of", "and", "to", "in", "is", "that", "der", "die", "und", "das", "ist", "von", "mit",
-              "le", "la", "les", "et", "des", "est", "que", "de", "el", "los", "las", "en", "por", "con"]
+#: Frequent function words by language.  A text may use those of any; languages that are not listed need their own.
+STOP_WORDS = {
+    "en": "the of and to in is that",
+    "de": "der die und das ist von mit",
+    "fr": "le la les et des est que",
+    "es": "de el los las en por con",
+    "it": "il di che è per un non del",
+    "pt": "o os do da em um não para",
+    "nl": "het een van en dat niet op",
+    "pl": "w i na z się nie że do",
+    "cs": "a v na se že je to",
+    "sv": "och att det som en på är",
+    "ru": "и в не на что с он по",
+    "uk": "і в не на що з до та",
+    "tr": "ve bir bu da için ile",
+    "id": "yang dan di itu dengan untuk",
+}
 #: Name, ratio of two counts, and the least and largest value that prose has.
 RULES = [
     ("word_length", "word_chars / n_words", 2.0, 20.0),
@@ -56,6 +70,7 @@ def judge(docs: DataFrame, rules: list[tuple[str, str, float, float]] = RULES, t
     repeated three-word windows; null is an empty text.  Repeated rows get
     equal answers.
     """
+    stop_words = sorted({word for listed in STOP_WORDS.values() for word in listed.split()})
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     count = lambda characters: F.length(body) - F.length(F.translate(body, characters, ""))
@@ -65,7 +80,7 @@ def judge(docs: DataFrame, rules: list[tuple[str, str, float, float]] = RULES, t
             F.size(w).cast("long").alias("n_words"),
             F.aggregate(w, F.lit(0).cast("long"), lambda total, x: total + F.length(x)).alias("word_chars"),
             repeated_words(w).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).alias("n_stop_words"))
+            F.size(F.filter(w, lambda x: F.lower(x).isin(stop_words))).alias("n_stop_words"))
 
     def line_counts(kept: Column) -> Column:
         return F.struct(F.size(kept).alias("n_lines"),
