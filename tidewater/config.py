@@ -76,15 +76,6 @@ def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def has_shared_folder(spark: SparkSession) -> bool:
-    """True when the session names a checkpoint folder to write tables to."""
-    try:
-        checkpoint_root(spark)
-    except RuntimeError:
-        return False
-    return True
-
-
 def materialize(df, name: str):
     """Write ``df`` once to a fresh table in the shared folder and read it back.
 
