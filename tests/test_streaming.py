@@ -159,3 +159,27 @@ def test_a_second_in_two_micro_batches_is_archived_whole(spark, tmp_path):
     assert os.listdir(f"{base}/out/archive/Tweets_11000") == ["part-00000.txt"]
     with open(f"{base}/out/archive/Tweets_11000/part-00000.txt", encoding="utf-8") as file:
         assert sorted(file.read().split()) == ["lines", "one", "three", "two"]
+
+
+def _status_lines(spark, folder, first, last):
+    """Made-up log lines, a minute apart."""
+    line = F.format_string('10.0.0.1 - - [02/Mar/2026:%02d:%02d:00 +0000] "GET / HTTP/1.1" 200 5 "-" "x"', F.floor(F.col("id") / 60), F.col("id") % 60)
+    spark.range(first, last).select(F.col("id").alias("seq"), F.timestamp_seconds("id").alias("arrival_ts"), line.alias("value")).write.parquet(folder)
+
+
+def test_state_has_few_partitions_and_changes_once_a_batch(spark, tmp_path):
+    base, cores = str(tmp_path), spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 5 * cores)
+    try:
+        for part in range(2):
+            _status_lines(spark, f"{base}/in/{part}", 90 * part, 90 * part + 100)
+            query = J.hourly_status_stream(spark.readStream.schema(SS.LINE_FILE_SCHEMA).parquet(f"{base}/in/*"), f"{base}/out", f"{base}/ckpt", dedupe=True)
+            states = [s for p in query.recentProgress if p["numInputRows"] for s in p["stateOperators"]]
+            assert len(states) == 2 and {s["numShufflePartitions"] for s in states} == {2 * cores}
+            # Lines read; a second evaluation of the plan would count them again.
+            assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [100]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(5 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r.n for r in J.read_snapshot(spark, f"{base}/out").collect()] == [60, 60, 60, 10]

@@ -94,7 +94,7 @@ def live_counts_stream(rows: DataFrame, key: str, compute: Callable[[DataFrame,
              .withWatermark("batch_time", "0 seconds").dropDuplicatesWithinWatermark(["seq"])
              .groupBy("key", "part")
              .transformWithState(SecondCounts(size), RING, "Append", "EventTime"))
-    return run_stream(rings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle), trigger)
+    return run_stream(rings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle), trigger, keeps_state=True)
 
 
 def live_top_urls_stream(lines: DataFrame, root: str, checkpoint: str, k: int = 10, trigger: str | None = None) -> StreamingQuery:
