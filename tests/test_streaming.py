@@ -183,3 +183,16 @@ def test_state_has_few_partitions_and_changes_once_a_batch(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert [r.n for r in J.read_snapshot(spark, f"{base}/out").collect()] == [60, 60, 60, 10]
+
+
+def test_a_later_version_replaces_its_whole_span_without_a_join(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    ticks = lambda *r: spark.createDataFrame(list(r), "s long, v string").select(F.timestamp_seconds("s").alias("t"), "v")
+    read = lambda: sorted((r.t.timestamp(), r.v) for r in ledger.latest_ticks("n", "t").collect())
+    ledger.land(ticks((1, "a"), (2, "a")), 0, "n")      # its span was never recorded
+    ledger.land(ticks((2, "b"), (3, "b")), 1, "n")
+    ledger.land_ticks(ticks((3, "c"), (3, "c2"), (5, "c")), 2, "n", (3, 5), "t")
+    ledger.land_ticks(ticks((6, "d")), 3, "n", (5, 6), "t")
+    want = [(1, "a"), (2, "b"), (3, "c"), (3, "c2"), (6, "d")]
+    assert read() == want
+    assert "Join" not in ledger.latest_ticks("n", "t")._jdf.queryExecution().optimizedPlan().toString()
