@@ -22,36 +22,41 @@ def also_viewed(pages: DataFrame, k: int = 5, least: int = 2, wide: int = WIDE_S
     either page.
 
     A crawler's session may hold every page of the site, so only sessions of
-    up to ``wide`` pages are expanded into pairs.  For the few wider ones each
-    page keeps the list of those it is in.  Pages with equal lists share as
-    many wide sessions with any given page, so of pairs that no narrow session
-    has, only the ``k`` rarest pages of each list can be among the best.
+    up to ``wide`` pages are expanded into pairs of pages.  The wider ones are
+    expanded into pairs of kinds: pages in exactly the same wide sessions are of
+    one kind, named by its first page, and share as many of these sessions with
+    any given page.  So of pairs that no narrow session has, only the ``k``
+    rarest pages of each kind can be among the best.
     """
     views = pages.groupBy("url").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
     seen = materialize(pages.join(views.select("url"), "url", "left_semi").select(
         F.concat(F.unix_seconds("session_start").cast("string"), F.lit(" "), "ip").alias("session"), "url"), "session-pages")
     large = materialize(seen.groupBy("session").count().where(F.col("count") > wide).select("session"), "wide-sessions")
 
-    narrow = (seen.join(large, "session", "left_anti").groupBy("session").agg(F.collect_list("url").alias("urls"))
-              .select("urls", F.explode("urls").alias("a")).select("a", F.explode("urls").alias("b"))
-              .where("a <> b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("narrow")))
+    narrow = (seen.join(large, "session", "left_anti").groupBy("session").agg(F.sort_array(F.collect_list("url")).alias("urls"))
+              .select("urls", F.posexplode("urls").alias("at", "a"))
+              .select("a", F.explode(F.slice("urls", F.col("at") + 2, F.size("urls"))).alias("b"))
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("narrow")))
 
-    lists = seen.join(large, "session", "left_semi").groupBy("url").agg(F.sort_array(F.collect_list("session")).alias("inside"))
-    info = materialize(views.join(lists, "url", "left").select(
-        "url", "n", F.coalesce("inside", F.array().cast("array<string>")).alias("inside")), "pages")
-    listed = info.where(F.size("inside") >= least)
-    member = listed.select("inside").distinct().select("inside", F.explode("inside").alias("session"))
-    alike = (member.withColumnRenamed("inside", "of_a").join(member.withColumnRenamed("inside", "of_b"), "session")
-             .groupBy("of_a", "of_b").count().where(F.col("count") >= least).select("of_a", "of_b"))
-    rarest = (listed.withColumn("_r", F.row_number().over(Window.partitionBy("inside").orderBy("n", "url")))
-              .where(F.col("_r") <= k + 1).select(F.col("url").alias("b"), F.col("inside").alias("of_b")))    # one may be a itself
-    unseen = (listed.select(F.col("url").alias("a"), F.col("inside").alias("of_a")).join(alike, "of_a").join(rarest, "of_b")
+    inside = seen.join(large, "session", "left_semi").groupBy("url").agg(F.sort_array(F.collect_list("session")).alias("inside"))
+    kinds = materialize(inside.withColumn("kind", F.min("url").over(Window.partitionBy("inside"))), "page-kinds")
+    member = kinds.where("url = kind").select("kind", F.explode("inside").alias("session"))
+    shared = materialize(member.withColumnRenamed("kind", "kind_a").join(member.withColumnRenamed("kind", "kind_b"), "session")
+                         .where("kind_a <= kind_b").groupBy("kind_a", "kind_b").agg(F.count(F.lit(1)).alias("wide")), "shared-sessions")
+    shared = shared.unionByName(shared.where("kind_a < kind_b").select(
+        F.col("kind_b").alias("kind_a"), F.col("kind_a").alias("kind_b"), "wide"))
+    info = materialize(views.join(kinds.select("url", "kind"), "url", "left"), "pages")
+    rarest = (info.where("kind is not null").withColumn("_r", F.row_number().over(Window.partitionBy("kind").orderBy("n", "url")))
+              .where(F.col("_r") <= k + 1).select(F.col("url").alias("b"), F.col("kind").alias("kind_b")))    # one may be a itself
+    unseen = (info.select(F.col("url").alias("a"), F.col("kind").alias("kind_a"))
+              .join(shared.where(F.col("wide") >= least), "kind_a").join(rarest, "kind_b")
               .where("a <> b").select("a", "b", F.lit(0).cast("long").alias("narrow")))
 
-    side = lambda name: info.select(F.col("url").alias(name), F.col("n").alias(f"n_{name}"), F.col("inside").alias(f"in_{name}"))
-    pairs = (narrow.unionByName(unseen).groupBy("a", "b").agg(F.sum("narrow").alias("narrow"))
-             .join(side("a"), "a").join(side("b"), "b")
-             .withColumn("together", F.col("narrow") + F.size(F.array_intersect("in_a", "in_b"))).where(F.col("together") >= least)
+    side = lambda name: info.select(F.col("url").alias(name), F.col("n").alias(f"n_{name}"), F.col("kind").alias(f"kind_{name}"))
+    both_ways = narrow.unionByName(narrow.select(F.col("b").alias("a"), F.col("a").alias("b"), "narrow"))
+    pairs = (both_ways.unionByName(unseen).groupBy("a", "b").agg(F.sum("narrow").alias("narrow"))
+             .join(side("a"), "a").join(side("b"), "b").join(shared, ["kind_a", "kind_b"], "left")
+             .withColumn("together", F.col("narrow") + F.coalesce("wide", F.lit(0))).where(F.col("together") >= least)
              .withColumn("score", F.col("together") / (F.col("n_a") + F.col("n_b") - F.col("together"))))
     best = Window.partitionBy("a").orderBy(F.desc("score"), "b")
     return (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
